@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-
 import unicodedata
 
 import pandas as pd

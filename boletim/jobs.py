@@ -81,18 +81,7 @@ def state_report_messages(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
 
 
 def panel_rates(spark, data_dir):
-    from boletim.functions.rates import incidence, lethality, mortality
-
-    rows = drop_header_rows(panel(spark, data_dir))
-    return rows.select(
-        "coduf",
-        "codmun",
-        "municipio",
-        "data",
-        incidence().alias("incidencia"),
-        lethality().alias("letalidade"),
-        mortality().alias("mortalidade"),
-    )
+    return snapshots.panel_rates(panel(spark, data_dir))
 
 
 def state_mortality_ranking(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
