@@ -38,10 +38,12 @@ def string_field(text: Column) -> Column:
 
 
 def int_field(text: Column) -> Column:
-    """An int field: the integer part of a plain decimal, within 32 bits."""
-    return F.when(
-        text.rlike(INT_TEXT), F.regexp_extract(text, INT_TEXT, 1).try_cast("int")
-    )
+    """An int field: the integer part of a plain decimal, within 32 bits.
+
+    ``regexp_extract`` gives '' when the text is not a plain decimal, and
+    ``try_cast`` turns '' and out-of-range digits into NULL.
+    """
+    return F.regexp_extract(text, INT_TEXT, 1).try_cast("int")
 
 
 def decode_fields(fields: Column) -> list[Column]:
@@ -54,10 +56,23 @@ def decode_fields(fields: Column) -> list[Column]:
     return out
 
 
+def with_line_parts(lines: DataFrame, line="line") -> DataFrame:
+    """Add ``_clean`` (the cleaned text) and ``_fields`` (its fields), computed once.
+
+    The parts come out of a one-row ``inline`` generator.  A filter on a
+    value derived from the fields then stays above the generator, instead
+    of Catalyst pushing it below the projection and inlining the cleaning
+    and splitting into every field the predicate reads.
+    """
+    clean = clean_line(line)
+    parts = F.struct(clean.alias("_clean"), split_fields(clean).alias("_fields"))
+    return lines.select("*", F.inline(F.array(parts)))
+
+
 def decode_lines(lines: DataFrame, line="line", keep=()) -> DataFrame:
     """Typed panel rows from raw lines, one row per line, nothing dropped."""
-    fields = split_fields(clean_line(line)).alias("_fields")
-    return lines.select(*keep, fields).select(*keep, *decode_fields(F.col("_fields")))
+    parts = with_line_parts(lines, line)
+    return parts.select(*keep, *decode_fields(F.col("_fields")))
 
 
 def release_stamp(file_name="file_name") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boletim.config import HEADER_MARK, state_root
 from boletim.functions.dates import parse_report_date
-from boletim.functions.decode import clean_line, split_fields, string_field
+from boletim.functions.decode import string_field, with_line_parts
 from boletim.schema import INT_COLUMNS, PANEL_COLUMNS, STORED_COLUMNS, BY_MUNICIPALITY_COLUMNS
 from boletim.sinks.tables import (
     append_table,
@@ -78,15 +78,9 @@ def ingest_by_municipality(
     return spark.table(table)
 
 
-def _line_parts(lines: DataFrame) -> DataFrame:
-    """Cleaned text, fields and first field of each line."""
-    clean = clean_line("line")
-    return lines.withColumn("_clean", clean).withColumn("_fields", split_fields(F.col("_clean")))
-
-
 def ingest_audit_per_file(lines: DataFrame) -> DataFrame:
     """Per file: lines read, headers, blank lines, malformed lines and rows loaded."""
-    parts = _line_parts(lines)
+    parts = with_line_parts(lines)
     first = F.get(F.col("_fields"), 0)
     header = first == F.lit(HEADER_MARK)
     blank = F.col("_clean") == F.lit("")
@@ -131,7 +125,7 @@ def line_failure(parts: DataFrame) -> F.Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with ``reason``: NULL when the line passes every check."""
-    parts = _line_parts(lines)
+    parts = with_line_parts(lines)
     not_header = F.get(F.col("_fields"), 0) != F.lit(HEADER_MARK)
     parts = parts.where(not_header)
     return parts.withColumn("reason", line_failure(parts)).drop("_clean", "_fields")

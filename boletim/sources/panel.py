@@ -7,14 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from boletim.schema import PANEL_COLUMNS
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin an input with fewer splits than cores over all cores.
+
+    A small table stored as one Parquet row group is one split, so every
+    row would be decoded and pre-aggregated by a single task.  Large inputs
+    have far more splits than cores and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet file or folder."""
-    return spark.read.parquet(path)
+    """Any Parquet file or folder, spread over the cores when it has few splits."""
+    return spread_small_input(spark.read.parquet(path))
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """The panel stored as Parquet, columns in table order."""
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return read_parquet_table(spark, path).select(*PANEL_COLUMNS)
 
 
 def read_panel_table(spark: SparkSession, name: str) -> DataFrame:
