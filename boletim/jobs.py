@@ -275,3 +275,36 @@ def replace_report_date(spark, data_dir, dia=DEFAULT_REPLACE_DATE):
 
 def topic_read_decode(spark, data_dir):
     return topic_jobs.decode_deaths_cards(topic(spark, data_dir))
+
+
+# Models over the panel and the topic.
+
+
+def new_case_forecast(spark, data_dir):
+    from boletim.operators.forecast import new_case_forecast as forecast
+
+    return forecast(panel(spark, data_dir))
+
+
+def reporting_anomaly_flags(spark, data_dir):
+    from boletim.operators.anomalies import reporting_anomaly_flags as flags
+
+    return flags(panel(spark, data_dir))
+
+
+def reproduction_number_estimate(spark, data_dir):
+    from boletim.operators.transmission import reproduction_number_estimate as estimate
+
+    return estimate(panel(spark, data_dir))
+
+
+def curve_clustering_states(spark, data_dir):
+    from boletim.operators.clustering import curve_clustering_states as cluster
+
+    return cluster(panel(spark, data_dir))
+
+
+def nowcast_late_reports(spark, data_dir):
+    from boletim.operators.nowcast import nowcast_late_reports as nowcast
+
+    return nowcast(topic(spark, data_dir))
