@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from boletim.functions.dates import epi_week, parse_report_date
 from boletim.functions.text import normalize_name, normalize_name_udf
-from boletim.operators.levels import drop_header_rows, is_municipal
+from boletim.operators.levels import clustered, drop_header_rows, is_municipal
 from boletim.schema import PANEL_COLUMNS, STRING_COLUMNS, TYPED_PANEL_FIELDS
 
 PLACE = ["coduf", "codmun"]
@@ -26,7 +26,8 @@ def duplicate_key_report(panel: DataFrame) -> DataFrame:
     Rows are first collapsed to distinct versions with their multiplicity,
     then summed per key, so both steps combine map-side.
     """
-    versions = drop_header_rows(panel).groupBy(*PANEL_COLUMNS).agg(F.count("*").alias("n"))
+    rows = clustered(drop_header_rows(panel), *PLACE_DAY)
+    versions = rows.groupBy(*PANEL_COLUMNS).agg(F.count("*").alias("n"))
     per_key = versions.groupBy(*PLACE_DAY).agg(
         F.sum("n").alias("linhas"), F.count("*").alias("versoes")
     )

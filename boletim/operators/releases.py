@@ -39,7 +39,7 @@ def incremental_release_upsert(table: DataFrame, rows: DataFrame) -> DataFrame:
 def release_revision_diff(rows: DataFrame) -> DataFrame:
     """Place-days whose cumulative counts changed between their two latest releases."""
     order = F.struct("file_name", "line_no")
-    per_release = rows.groupBy(*KEY, "release").agg(
+    per_release = rows.repartition(*KEY).groupBy(*KEY, "release").agg(
         F.max_by(F.struct("casosAcumulado", "obitosAcumulado"), order).alias("v")
     )
     w = Window.partitionBy(*KEY).orderBy(F.col("release").desc())
