@@ -24,7 +24,7 @@ from boletim.sources.extracts import (
     scan_extracts,
     stored_rows,
 )
-from boletim.sources.panel import read_panel, read_parquet_table, table_path
+from boletim.sources.panel import read_extract_lines_table, read_panel, table_path
 from boletim.sources.topics import read_topic_dump
 from boletim.streaming import topic_jobs
 
@@ -34,7 +34,7 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_table(spark, table_path(data_dir, "panel_lines"))
+    return read_extract_lines_table(spark, table_path(data_dir, "panel_lines"))
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:

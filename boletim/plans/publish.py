@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from boletim.config import DEATHS_TOPIC, STATE_REPORT_CONSOLE_ROWS
+from boletim.operators.quality import conform_schema
 from boletim.operators.snapshots import national_snapshot
 from boletim.plans.reports import (
     card_columns,
@@ -49,8 +50,10 @@ def publish_national_cards(
 ) -> DataFrame:
     """Build the three national cards for ``as_of`` and publish them.
 
-    Returns the combined card frame (nine columns).
+    Fails with :class:`SchemaMismatch` before any write when the panel lacks
+    a column of the report schema.  Returns the combined card frame.
     """
+    panel = conform_schema(spark, panel)
     snapshot = national_snapshot(panel, as_of).persist()
     try:
         cards = card_columns(snapshot)
@@ -78,7 +81,12 @@ def publish_national_cards(
 
 def print_state_report(panel: DataFrame, as_of: str,
                        rows: int = STATE_REPORT_CONSOLE_ROWS) -> DataFrame:
-    """Print the first rows of the sorted state report; return the full sorted report."""
+    """Print the first rows of the sorted state report; return the full sorted report.
+
+    Fails with :class:`SchemaMismatch` when the panel does not match the
+    report schema.
+    """
+    panel = conform_schema(panel.sparkSession, panel)
     report = state_report(panel, as_of)
     show(state_report_display(report), rows)
     return report

@@ -10,9 +10,12 @@ from boletim.schema import PANEL_COLUMNS
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin an input with fewer splits than cores over all cores.
 
-    A small table stored as one Parquet row group is one split, so every
-    row would be decoded and pre-aggregated by a single task.  Large inputs
-    have far more splits than cores and pass through unchanged.
+    Meant for inputs whose rows are expensive to process one by one (raw
+    extract lines to decode): a small table stored as one Parquet row group
+    is one split, so every line would be decoded by a single task.  Large
+    inputs have far more splits than cores and pass through unchanged.
+    Cheap row work (filters, partial aggregation) gains less than the extra
+    shuffle costs, so the panel itself is read as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -21,7 +24,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet file or folder, spread over the cores when it has few splits."""
+    """Any Parquet file or folder."""
+    return spark.read.parquet(path)
+
+
+def read_extract_lines_table(spark: SparkSession, path: str) -> DataFrame:
+    """Extract lines stored as Parquet, spread over the cores for decoding."""
     return spread_small_input(spark.read.parquet(path))
 
 

@@ -1,9 +1,10 @@
 """Watching the extract folder and loading each new file as it arrives.
 
-The file source remembers which files it has read in its checkpoint, and
-the Parquet file sink commits each micro-batch whole in its metadata log.
-With one file per trigger, a file is therefore loaded exactly once, whole
-or not at all, however often the stream is stopped and restarted.
+The file source remembers which files it has read in its checkpoint and
+never splits a file across micro-batches, and the Parquet file sink commits
+each micro-batch whole in its metadata log.  A file is therefore loaded
+exactly once, whole or not at all, however often the stream is stopped and
+restarted.
 """
 
 from __future__ import annotations
@@ -16,16 +17,22 @@ from boletim.schema import STORED_COLUMNS
 from boletim.sources.extracts import stored_rows
 
 
-def extract_folder_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """New lines of the text files under ``folder`` as they arrive (column ``line``)."""
-    stream = (
+def extract_folder_stream(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """New lines of the text files under ``folder`` as they arrive (column ``line``).
+
+    ``files_per_trigger`` caps the files of one micro-batch; by default a
+    batch takes every file that has arrived.
+    """
+    reader = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(files_per_trigger))
-        .load(folder)
     )
-    return stream.select(F.col("value").alias("line"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return reader.load(folder).select(F.col("value").alias("line"))
 
 
 def start_folder_ingest(
@@ -33,7 +40,7 @@ def start_folder_ingest(
     folder: str,
     table_folder: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading arriving files into a Parquet table partitioned by coduf."""

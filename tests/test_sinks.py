@@ -211,6 +211,19 @@ def test_history_table_partitioned_by_date(spark, small_dir):
     assert parts == history.select("atualizacao").distinct().count()
 
 
+def test_report_jobs_fail_on_a_schema_mismatch(spark, small_dir, tmp_path):
+    from boletim.operators.quality import SchemaMismatch
+
+    panel = read_panel(spark, table_path(small_dir, "daily_panel")).drop("casosAcumulado")
+    with pytest.raises(SchemaMismatch):
+        print_state_report(panel, "2020-09-20")
+    with pytest.raises(SchemaMismatch):
+        publish_national_cards(
+            spark, panel, "2020-09-20", PublishTargets(recovery_table="unused_table")
+        )
+    assert not spark.catalog.tableExists("unused_table")
+
+
 @pytest.mark.parametrize("name", ["covid.main; DROP", "a b", "1x"])
 def test_table_names_are_checked(spark, name):
     with pytest.raises(ValueError):
