@@ -164,3 +164,21 @@ def test_splitting_a_file_adds_only_header_rows(spark, lines, parts):
 
     assert Counter(map(tuple, one.collect())) == Counter(map(tuple, kept.collect()))
     assert one.columns == PANEL_COLUMNS
+
+
+def test_quality_profile_matches_pandas(spark, odd_dir):
+    from boletim.schema import STRING_COLUMNS
+
+    panel = jobs.panel(spark, odd_dir)
+    got = {r.coluna: tuple(r)[1:] for r in jobs.panel_quality_profile(spark, odd_dir).collect()}
+    pdf = panel.toPandas()
+    assert set(got) == set(PANEL_COLUMNS)
+    for c in PANEL_COLUMNS:
+        s = pdf[c]
+        present = s.dropna()
+        if c in STRING_COLUMNS:
+            empty, negative, zero = int((present == "").sum()), 0, 0
+        else:
+            empty, negative, zero = 0, int((present < 0).sum()), int((present == 0).sum())
+        expected = (len(pdf), int(s.isna().sum()), empty, negative, zero, int(present.nunique()))
+        assert got[c] == expected, c
