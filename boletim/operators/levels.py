@@ -63,17 +63,6 @@ def on_date(df: DataFrame, as_of: str) -> DataFrame:
     return df.where(F.col("data") == F.lit(as_of))
 
 
-def clustered(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition rows on ``keys`` once, ahead of several steps grouped on them.
-
-    A distinct over all columns, aggregations and windows whose keys include
-    ``keys`` are then all satisfied by this one shuffle, instead of each
-    shuffling on its own keys.  Use keys whose groups are bounded (a place,
-    a place-day), never a key that can hold a large share of the rows.
-    """
-    return df.repartition(*keys)
-
-
 def with_report_date(df: DataFrame, name: str = "d") -> DataFrame:
     """Add the report date as a DATE and drop rows whose text is not a valid date."""
     return df.withColumn(name, parse_report_date("data")).where(F.col(name).isNotNull())
