@@ -68,6 +68,10 @@ def state_report(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
     return reports.state_report(panel(spark, data_dir), as_of)
 
 
+def latest_state_report(spark, data_dir):
+    return reports.latest_state_report(panel(spark, data_dir))
+
+
 def state_report_history(spark, data_dir):
     return reports.state_report_history(panel(spark, data_dir))
 

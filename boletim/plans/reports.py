@@ -125,6 +125,16 @@ def state_report(panel: DataFrame, as_of: str) -> DataFrame:
     return region_order(state_report_rows(rows))
 
 
+def latest_state_report(panel: DataFrame) -> DataFrame:
+    """The state report on the panel's latest valid date, all levels considered,
+    sorted by region and state; the date is joined in as a broadcast one-row
+    aggregate, like :func:`latest_national_cards`."""
+    latest = latest_report_date(panel)
+    rows = panel.where(is_above_municipality())
+    joined = rows.join(F.broadcast(latest), rows["data"] == latest["report_date"])
+    return region_order(state_report_rows(joined))
+
+
 def state_report_history(panel: DataFrame) -> DataFrame:
     """The state report for every report date of the panel."""
     rows = drop_header_rows(panel).where(is_above_municipality())

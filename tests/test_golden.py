@@ -115,3 +115,10 @@ def test_absent_date_gives_no_rows(spark):
     p = panel(spark)
     assert reports.national_cards(p, "1999-01-01").count() == 0
     assert reports.state_report(p, "1999-01-01").count() == 0
+
+
+def test_latest_state_report_uses_latest_date(spark):
+    report = reports.latest_state_report(panel(spark)).collect()
+    assert [(r.regiao, r.casos_acumulados, r.atualizacao) for r in report] == [
+        ("Brasil", 50150, "2022-08-08")
+    ]
