@@ -30,24 +30,18 @@ DEATHS_TOPIC = "Deaths_Total"
 def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, commit logs and job output.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only a local session
-    without one gets a fresh temporary folder, which is then recorded as the
-    session's checkpoint directory so that later jobs reuse it.
+    Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint directory
+    already set on the context).  Only a local session without one gets a
+    fresh temporary folder, which then becomes the context's checkpoint
+    directory so that later jobs reuse it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder on a cluster"
-        )
-    root = tempfile.mkdtemp(prefix="boletim-state-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boletim-state-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
