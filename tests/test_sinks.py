@@ -66,6 +66,21 @@ def test_ingest_reads_files_and_leaves_them_unchanged(spark, tmp_path):
     assert {p.name: p.read_bytes() for p in folder.iterdir()} == before
 
 
+def test_ingest_writes_few_files_per_partition(spark, small_dir):
+    db = fresh_db(spark)
+    table = f"{db}.byMun"
+    lines = spark.read.parquet(table_path(small_dir, "panel_lines"))
+    ingest_by_municipality(spark, lines, table)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    root = location.replace("file:", "")
+    counts = [
+        len([f for f in os.listdir(os.path.join(root, d)) if not f.startswith((".", "_"))])
+        for d in os.listdir(root)
+        if d.startswith("codmun=")
+    ]
+    assert counts and max(counts) <= 2
+
+
 def test_ingest_by_municipality(spark):
     db = fresh_db(spark)
     table = f"{db}.byMun"
