@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -82,3 +83,78 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids with committed Parquet output under ``folder/batch_id=N``.
+
+    Lists the files with Spark's ``binaryFile`` source, which reads no file
+    contents unless asked, so the cost is a listing.  Uncommitted task output
+    stays in hidden ``_temporary`` folders and is not listed.
+    """
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return []
+        raise
+    if "batch_id" not in files.columns:
+        return []
+    return sorted(r[0] for r in files.select("batch_id").distinct().collect())
+
+
+def snapshot_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The ``upto`` of every snapshot whose marker was written after it completed."""
+    try:
+        markers = spark.read.schema("upto INT").json(f"{folder}/snapshot_markers")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return []
+        raise
+    return sorted(r[0] for r in markers.distinct().collect())
+
+
+def read_state(spark: SparkSession, folder: str, keys: list[str], schema) -> DataFrame:
+    """Greatest state ``m`` per key: the newest snapshot plus the batches after it.
+
+    Update-mode outputs only ever raise a key's ``m``, so the greatest value
+    over the snapshot and the later batches is the current state.  Batch
+    folders up to the snapshot are pruned by their ``batch_id`` value.
+    """
+    snapshots = snapshot_numbers(spark, folder)
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{folder}/compacted/upto={upto}").select(*keys, "m"))
+    batches = read_batches(spark, f"{folder}/out", schema)
+    if "batch_id" in batches.columns:
+        batches = batches.where(F.col("batch_id") > upto)
+    parts.append(batches.select(*keys, "m"))
+    state = parts[0]
+    for part in parts[1:]:
+        state = state.unionByName(part)
+    return state.groupBy(*keys).agg(F.max("m").alias("m"))
+
+
+def compact_state(spark: SparkSession, folder: str, keys: list[str], schema) -> int:
+    """Fold every committed batch into a snapshot ``compacted/upto=N``; returns N.
+
+    The snapshot is written first and its marker after it, so readers only
+    switch to complete snapshots.  Running again with no new batch leaves
+    the snapshot as it is, and a snapshot that also folded later batches is
+    still right, since taking the greatest state twice changes nothing.
+    Folded batch folders and older snapshots can then be removed by a
+    retention job.
+    """
+    done = committed_batches(spark, f"{folder}/out")
+    if not done:
+        return -1
+    upto = done[-1]
+    if upto in snapshot_numbers(spark, folder):
+        return upto
+    read_state(spark, folder, keys, schema).write.mode("overwrite").parquet(
+        f"{folder}/compacted/upto={upto}"
+    )
+    marker = spark.createDataFrame([(upto,)], "upto INT")
+    marker.write.mode("overwrite").json(f"{folder}/snapshot_markers/upto={upto}")
+    return upto

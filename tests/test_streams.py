@@ -10,7 +10,15 @@ import pytest
 from boletim.sources.topics import stream_topic_dump
 from boletim.streaming import topic_jobs as tj
 from boletim.streaming.file_ingest import read_loaded_table, start_folder_ingest
-from boletim.streaming.runner import read_batches, start_update_stream, wait
+from boletim.streaming.runner import (
+    compact_state,
+    committed_batches,
+    snapshot_numbers,
+    read_batches,
+    read_state,
+    start_update_stream,
+    wait,
+)
 from boletim.streaming.jobs import panel_topic_ingest
 from boletim.sources.extracts import stored_rows
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
@@ -102,3 +110,34 @@ def test_folder_ingest_loads_each_file_once_across_restarts(spark, tmp_path):
         map(tuple, stored_rows(lines_frame(spark, {**files, **extra})).collect())
     )
     assert loaded == expected
+
+
+def test_compacted_state_equals_all_batches(spark, tmp_path, odd_dir, topic_files):
+    from boletim.streaming.jobs import run_state_stream
+
+    folder = str(tmp_path / "state")
+    keys = ["coduf", "codmun"]
+
+    def stream():
+        return tj.latest_report_per_place(
+            stream_topic_dump(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
+        )
+
+    arrive(topic_files, 2)
+    run_state_stream(spark, stream(), folder, keys)
+    assert snapshot_numbers(spark, folder) == [1]
+    arrive(topic_files, 4)
+    state = run_state_stream(spark, stream(), folder, keys)
+    assert snapshot_numbers(spark, folder) == [1, 3]
+    assert committed_batches(spark, f"{folder}/out") == [0, 1, 2, 3]
+    assert compact_state(spark, folder, keys, stream().schema) == 3
+    everything = read_batches(spark, f"{folder}/out", stream().schema)
+    full = tj.compact_latest(everything, keys)
+    result = tj.latest_report_table(state)
+    assert Counter(map(tuple, result.collect())) == Counter(
+        map(tuple, tj.latest_report_table(full).collect())
+    )
+    columns, expected = duckdb_result(odd_dir, sql("stream_latest_report_per_place"))
+    assert_same_rows(spark_rows(result), expected, result.columns)
+    again = tj.latest_report_table(read_state(spark, folder, keys, stream().schema))
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, result.collect()))
