@@ -23,7 +23,6 @@ from boletim.sinks.tables import (
 )
 from boletim.sources.extracts import municipality_rows, stored_rows
 
-DEFAULT_DATABASE = "covid"
 DEFAULT_MAIN_TABLE = "covid.mainCovid"
 DATABASE_COMMENT = "Daily public-health surveillance panel"
 
@@ -36,20 +35,19 @@ def ingest_panel_files(
     lines: DataFrame,
     table: str = DEFAULT_MAIN_TABLE,
     fmt: str = "orc",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Load every extract line into the main table, partitioned by state code.
 
     Creates the database and the table when absent; a re-run replaces the
-    table contents, since the input is the full history.  Rows are range
-    partitioned on (coduf, codmun, data) so that each task writes few
-    partition folders and a large state is split over several tasks.
+    table contents, since the input is the full history.  Rows are
+    rebalanced by state code, so each task writes few partition folders and
+    a large state is split over several tasks.
     """
     database = table.split(".")[0] if "." in table else None
     if database:
         create_database(spark, database, DATABASE_COMMENT)
     create_partitioned_table(spark, table, STORED_COLUMNS, "coduf", fmt)
-    rows = clustered_for_write(stored_rows(lines), "coduf", ["codmun", "data"], partitions)
+    rows = clustered_for_write(stored_rows(lines), "coduf", ["codmun", "data"])
     overwrite_table(rows.select(*STORED_COLUMNS), table)
     return spark.table(table)
 
@@ -59,13 +57,12 @@ def ingest_by_municipality(
     lines: DataFrame,
     table: str,
     fmt: str = "orc",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Load extract lines into a table partitioned by municipality code, dates typed.
 
-    NULL codes (state and national rows) go to the default partition.  Range
-    partitioning on (codmun, data) keeps each municipality's rows in one or
-    a few tasks, so a partition folder gets few files, not one per task.
+    NULL codes (state and national rows) go to the default partition.
+    Rebalancing by code keeps each municipality's rows in one or a few
+    tasks, so a partition folder gets few files, not one per task.
     """
     database = table.split(".")[0] if "." in table else None
     if database:
@@ -73,7 +70,7 @@ def ingest_by_municipality(
     create_partitioned_table(
         spark, table, BY_MUNICIPALITY_COLUMNS, "codmun", fmt, column_types={"data": "date"}
     )
-    rows = clustered_for_write(municipality_rows(lines), "codmun", ["data"], partitions)
+    rows = clustered_for_write(municipality_rows(lines), "codmun", ["data"])
     overwrite_table(rows.select(*BY_MUNICIPALITY_COLUMNS), table)
     return spark.table(table)
 

@@ -81,22 +81,19 @@ def create_external_text_table(spark: SparkSession, name: str, location: str) ->
     )
 
 
-def clustered_for_write(df: DataFrame, partition_by: str, cluster_by: list[str],
-                        partitions: int | None = None) -> DataFrame:
-    """Range-partition rows on (partition key, cluster keys) before a partitioned write.
-
-    Each task then covers a contiguous key range: it writes into one or two
-    partition folders instead of every one (no small-file explosion), and a
-    partition holding a large share of the rows is split over several tasks
-    instead of landing on one.  Sorting within tasks gives tight min/max
-    statistics on the cluster keys.
+def clustered_for_write(df: DataFrame, partition_by: str, cluster_by: list[str]) -> DataFrame:
+    """Group rows by the partition key before a partitioned write.
+
+    The ``rebalance`` hint shuffles rows by the partition key, and adaptive
+    execution then splits a value holding a large share of the rows over
+    several tasks and merges small ones, so each task writes one or a few
+    partition folders (no file per task and folder) and no task gets a hot
+    value whole.  Unlike range partitioning it needs no sampling pass over
+    the input.  Sorting within tasks gives tight min/max statistics on the
+    cluster keys.
     """
     keys = [partition_by, *cluster_by]
-    if partitions:
-        df = df.repartitionByRange(partitions, *keys)
-    else:
-        df = df.repartitionByRange(*keys)
-    return df.sortWithinPartitions(*keys)
+    return df.hint("rebalance", partition_by).sortWithinPartitions(*keys)
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
