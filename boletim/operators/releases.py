@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.config import state_root
 from boletim.schema import PANEL_COLUMNS
 
 KEY = ["coduf", "codmun", "data"]
@@ -34,9 +35,12 @@ def incremental_release_upsert(table: DataFrame, rows: DataFrame) -> DataFrame:
     Table rows of other keys stay unchanged, repeats included.  Only rows on
     dates the release carries can change: when the distinct dates are few
     enough to broadcast (checked), rows on other dates pass through without
-    a shuffle and only the touched dates meet the key join.
+    a shuffle and only the touched dates meet the key join.  The winning
+    lines are checkpointed to the session's checkpoint folder, so the size
+    check and the merge decode the lines once.
     """
-    winners = newest_per_key(rows)
+    state_root(table.sparkSession)
+    winners = newest_per_key(rows).checkpoint()
     keys = winners.select(*KEY)
     dates = winners.select("data").distinct()
     if dates.count() <= MAX_BROADCAST_DATES:
