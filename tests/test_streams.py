@@ -141,3 +141,22 @@ def test_compacted_state_equals_all_batches(spark, tmp_path, odd_dir, topic_file
     assert_same_rows(spark_rows(result), expected, result.columns)
     again = tj.latest_report_table(read_state(spark, folder, keys, stream().schema))
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, result.collect()))
+
+
+def test_lateness_bounds_the_repeat_filter(spark, tmp_path, small_dir):
+    from pyspark.sql import functions as F
+
+    stream = tj.distinct_records(
+        stream_topic_dump(spark, f"{small_dir}/topic_messages.parquet"), lateness="3650 days"
+    )
+    wait(
+        stream.writeStream.format("parquet")
+        .option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    kept = spark.read.parquet(str(tmp_path / "out"))
+    every = spark.read.parquet(f"{small_dir}/topic_messages.parquet")
+    assert kept.count() == every.select("topic", "partition", "offset").distinct().count()
+    assert kept.groupBy("topic", "partition", "offset").count().where(F.col("count") > 1).count() == 0
