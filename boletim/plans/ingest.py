@@ -21,7 +21,12 @@ from boletim.sinks.tables import (
     create_partitioned_table,
     overwrite_table,
 )
-from boletim.sources.extracts import municipality_rows, stored_rows
+from boletim.sources.extracts import (
+    municipality_rows,
+    read_extract_files,
+    scan_extracts,
+    stored_rows,
+)
 
 DEFAULT_MAIN_TABLE = "covid.mainCovid"
 DATABASE_COMMENT = "Daily public-health surveillance panel"
@@ -75,6 +80,18 @@ def ingest_by_municipality(
     return spark.table(table)
 
 
+def load_staging(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Append every line of the files under a path or glob to a managed staging
+    table, typed by position, header lines included as a text table holds them.
+
+    The files are read in place and left as they are; loading the same files
+    twice appends them twice, as a bulk load does.
+    """
+    rows = scan_extracts(read_extract_files(spark, path))
+    rows.write.mode("append").saveAsTable(table)
+    return spark.table(table)
+
+
 def ingest_audit_per_file(lines: DataFrame) -> DataFrame:
     """Per file: lines read, headers, blank lines, malformed lines and rows loaded."""
     parts = with_line_parts(lines)

@@ -135,6 +135,11 @@ def replace_table_contents(spark: SparkSession, name: str, transform) -> DataFra
     return spark.table(name)
 
 
+def overwrite_filtered(spark: SparkSession, name: str, keep) -> DataFrame:
+    """Replace a table by the rows matching ``keep`` (a Column), safely."""
+    return replace_table_contents(spark, name, lambda rows: rows.where(keep))
+
+
 def swap_in_table(spark: SparkSession, name: str, df: DataFrame,
                   partition_by: str | None = None) -> DataFrame:
     """Replace a table by a fully written new one, switched in by renames.

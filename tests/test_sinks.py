@@ -243,3 +243,25 @@ def test_report_jobs_fail_on_a_schema_mismatch(spark, small_dir, tmp_path):
 def test_table_names_are_checked(spark, name):
     with pytest.raises(ValueError):
         maintenance.purge_header_rows(spark, name)
+
+
+def test_staging_load_appends_typed_lines(spark, tmp_path):
+    from boletim.plans.ingest import load_staging
+
+    folder = tmp_path / "raw"
+    write_files(folder)
+    before = {p.name: p.read_bytes() for p in folder.iterdir()}
+    db = fresh_db(spark)
+    once = load_staging(spark, str(folder / "*.csv"), f"{db}.tempCovid").count()
+    twice = load_staging(spark, str(folder / "*.csv"), f"{db}.tempCovid").count()
+    assert once == 12 and twice == 24  # two headers and ten data rows per load
+    assert {p.name: p.read_bytes() for p in folder.iterdir()} == before
+
+
+def test_overwrite_filtered(spark, small_dir):
+    from boletim.sinks.tables import overwrite_filtered
+
+    db = fresh_db(spark)
+    read_panel(spark, table_path(small_dir, "daily_panel")).write.saveAsTable(f"{db}.panel")
+    kept = overwrite_filtered(spark, f"{db}.panel", F.col("codmun").isNull())
+    assert kept.count() > 0 and kept.where(F.col("codmun").isNotNull()).count() == 0
