@@ -11,7 +11,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin an input with fewer splits than cores over all cores.
 
     Meant for inputs whose rows are expensive to process one by one (raw
-    extract lines to decode): a small table stored as one Parquet row group
+    extract lines to decode, JSON payloads to parse): a small table stored as one Parquet row group
     is one split, so every line would be decoded by a single task.  Large
     inputs have far more splits than cores and pass through unchanged.
     Cheap row work (filters, partial aggregation) gains less than the extra
