@@ -24,7 +24,7 @@ from boletim.plans.reports import (
     state_report_display,
 )
 from boletim.sinks.files import show, write_parquet
-from boletim.sinks.tables import save_table
+from boletim.sinks.tables import create_database, save_table
 from boletim.sinks.topics import publish
 
 
@@ -60,6 +60,9 @@ def publish_national_cards(
         rec, cases, deaths = recovery_card(cards), cases_card(cards), deaths_card(cards)
         if console:
             show(rec)
+        database, _, _ = targets.recovery_table.rpartition(".")
+        if database:
+            create_database(spark, database)
         save_table(rec, targets.recovery_table, single_file=True)
         if console:
             show(cases)

@@ -208,6 +208,15 @@ def test_publish_cards_to_every_sink(spark, capsys, tmp_path):
     assert "Casos Recuperados" in out and "Obitos Acumulados" in out and "Incidencia" in out
 
 
+def test_publish_creates_the_recovery_database(spark, tmp_path):
+    name = f"pub_{uuid.uuid4().hex[:8]}"
+    panel = stored_rows(lines_frame(spark)).select(*PANEL_COLUMNS)
+    publish_national_cards(
+        spark, panel, "2022-08-07", PublishTargets(recovery_table=f"{name}.Recup"), console=False
+    )
+    assert spark.catalog.tableExists(f"{name}.Recup")
+
+
 def test_state_report_console_shows_28_rows(spark, capsys, small_dir):
     panel = read_panel(spark, table_path(small_dir, "daily_panel"))
     report = print_state_report(panel, "2020-09-20")
