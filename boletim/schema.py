@@ -1,7 +1,7 @@
 """Column names and types of the panel and of the frames derived from it.
 
-The names are the data contract shared with the publisher of the extracts and
-with the consumers of the reports, so they keep their original spelling.
+The publisher of the extracts and the consumers of the reports both rely on
+these names, so they keep their original spelling.
 """
 
 from pyspark.sql import types as T
