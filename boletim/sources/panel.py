@@ -17,8 +17,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     Cheap row work (filters, partial aggregation) gains less than the extra
     shuffle costs, so the panel itself is read as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) read the input as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
