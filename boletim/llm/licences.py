@@ -119,11 +119,14 @@ def train_notices(docs: DataFrame) -> NoticeClassifier:
     return NoticeClassifier().fit([p for p in found if not any(_holds(notice_words(p), f) for f in TEMPLATES)])
 
 
-def _holds(words: list[bytes], family: str) -> int:
-    """Length of the longest template of a family of which most words occur, else 0."""
-    own = set(words)
-    wanted = [set(notice_words(t)) for t in TEMPLATES[family]]
-    return max((len(w) for w in wanted if len(w & own) >= SHARE * len(w) and (len(w) > 3 or w <= own)), default=0)
+def _holds(words: list[bytes], family: str) -> bool:
+    """Whether the words hold most of a template; one of up to three words has to stand as it is."""
+    own, line = set(words), b" %b " % b" ".join(words)
+    for wanted in map(notice_words, TEMPLATES[family]):
+        common = len(own.intersection(wanted))
+        if b" %b " % b" ".join(wanted) in line or len(wanted) > 3 and common >= SHARE * len(set(wanted)):
+            return True
+    return False
 
 
 def licences_in(model: NoticeClassifier, text: str | Column) -> Column:

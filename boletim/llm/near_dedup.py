@@ -40,9 +40,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """Least value of each hash function over the shingles, as 32-bit numbers."""
     least = np.full(SIGNATURE, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
-        part = shingles[start : start + 4096, None] * _FACTORS
-        part ^= part >> np.uint64(32)
-        np.minimum(least, (part * _FACTORS).min(axis=0), out=least)
+        part = _FACTORS[:, None] * shingles[start : start + 4096]
+        np.minimum(least, part.min(axis=1), out=least)
     return (least >> np.uint64(32)).astype("<u4")
 
 
