@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boletim.schema import INT_COLUMNS, PANEL_COLUMNS
 
 NULL_TEXT = "\\N"
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:

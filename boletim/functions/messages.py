@@ -29,10 +29,17 @@ def payload_text(value="value") -> Column:
 
 
 def parse_object(value="value") -> Column:
-    """The payload as a VARIANT when it is one complete JSON object in UTF-8."""
+    """The payload as a VARIANT when it is one complete JSON object in UTF-8.
+
+    The parser stops after the first object.  Text behind it breaks the JSON that results when
+    the payload is put into an array and into a field, so both have to parse as well.
+    """
     text = _col(value).cast("string")
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    whole = in_array.isNotNull() & in_field.isNotNull()
     return F.when(
-        F.is_valid_utf8(text) & text.rlike(JSON_OBJECT_START), F.try_parse_json(text)
+        F.is_valid_utf8(text) & text.rlike(JSON_OBJECT_START) & whole, F.try_parse_json(text)
     )
 
 

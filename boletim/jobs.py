@@ -211,7 +211,7 @@ def panel_quality_profile(spark, data_dir):
 
 
 def validate_panel_schema(spark, data_dir):
-    return quality.validate_panel_schema(spark, panel(spark, data_dir))
+    return quality.validate_panel_schema(spark, spark.read.parquet(table_path(data_dir, "daily_panel")))
 
 
 # Approximate aggregates.

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from boletim.functions.rates import safe_divide
 from boletim.operators.levels import is_municipal, on_date
 
-# Relative standard deviation of the HyperLogLog++ distinct counter.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct sketch's slots; small counts stay exact.
+DISTINCT_SLOTS = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_municipalities(panel: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_municipalities(panel: DataFrame, slots: int = DISTINCT_SLOTS) -> DataFrame:
     """Estimated distinct reporting municipalities per state over the whole panel."""
     rows = panel.where(is_municipal() & F.col("coduf").isNotNull())
     return rows.groupBy("coduf").agg(
-        F.approx_count_distinct("codmun", rsd=rsd).cast("double").alias("municipios_aprox")
+        F.hll_sketch_estimate(F.hll_sketch_agg("codmun", slots)).cast("double").alias("municipios_aprox")
     )
 
 

@@ -41,8 +41,7 @@ def curve_clustering_states(panel: DataFrame, k: int = CLUSTERS, seed: int = SEE
     wide = shares.groupBy("coduf").pivot("week_start", weeks).agg(F.first("share"))
     wide = wide.toDF("coduf", *labels).na.fill(0.0, subset=labels)
     features = VectorAssembler(inputCols=labels, outputCol="features").transform(wide)
-    n_states = features.count()
-    model = KMeans(k=max(1, min(k, n_states)), seed=seed, featuresCol="features").fit(features)
+    model = KMeans(k=k, seed=seed, featuresCol="features").fit(features)
     clustered = model.transform(features)
     peak = shares.groupBy("coduf").agg(F.max(F.struct("share", "week_start")).alias("p"))
     return clustered.join(peak, "coduf").select(

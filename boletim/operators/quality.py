@@ -56,8 +56,14 @@ def panel_quality_profile(panel: DataFrame) -> DataFrame:
             )
         )
     long = panel.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    # A value without rows for each column keeps the columns of an empty table.
+    spark = panel.sparkSession
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in PANEL_COLUMNS])).alias("coluna"))
+    no, none = F.lit(False), F.lit(None).cast("string")
+    seeds = names.select("coluna", none.alias("valor"), no.alias("vazio"), no.alias("negativo"), no.alias("zero"), F.lit(0).alias("n"))
+    long = long.withColumn("n", F.lit(1)).unionByName(seeds)
     per_value = long.groupBy("coluna", "valor").agg(
-        F.count("*").alias("n"),
+        F.sum("n").alias("n"),
         F.max(F.coalesce(F.col("vazio"), F.lit(False))).alias("vazio"),
         F.max(F.coalesce(F.col("negativo"), F.lit(False))).alias("negativo"),
         F.max(F.coalesce(F.col("zero"), F.lit(False))).alias("zero"),

@@ -9,9 +9,6 @@ from boletim.config import state_root
 from boletim.schema import PANEL_COLUMNS
 
 KEY = ["coduf", "codmun", "data"]
-# Most distinct report dates a release may carry for its date list to be
-# broadcast (about 137 years of days); beyond it the merge joins on keys only.
-MAX_BROADCAST_DATES = 50_000
 
 
 def _key_match(left: DataFrame, right: DataFrame):
@@ -32,25 +29,13 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
 def incremental_release_upsert(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The table with every place-day carried by ``rows`` replaced by its newest line.
 
-    Table rows of other keys stay unchanged, repeats included.  Only rows on
-    dates the release carries can change: when the distinct dates are few
-    enough to broadcast (checked), rows on other dates pass through without
-    a shuffle and only the touched dates meet the key join.  The winning
-    lines are checkpointed to the session's checkpoint folder, so the size
-    check and the merge decode the lines once.
+    Table rows of other keys stay unchanged, repeats included.  The winning
+    lines are checkpointed to the session's checkpoint folder, so that they are decoded once.
     """
     state_root(table.sparkSession)
     winners = newest_per_key(rows).checkpoint()
     keys = winners.select(*KEY)
-    dates = winners.select("data").distinct()
-    if dates.count() <= MAX_BROADCAST_DATES:
-        touched = F.broadcast(dates)
-        untouched = table.join(touched, "data", "left_anti")
-        candidates = table.join(touched, "data", "left_semi")
-        kept = candidates.join(keys, _key_match(candidates, keys), "left_anti")
-        kept = untouched.select(*PANEL_COLUMNS).unionByName(kept.select(*PANEL_COLUMNS))
-    else:
-        kept = table.join(keys, _key_match(table, keys), "left_anti")
+    kept = table.join(keys, _key_match(table, keys), "left_anti")
     return kept.select(*PANEL_COLUMNS).unionByName(winners.select(*PANEL_COLUMNS))
 
 

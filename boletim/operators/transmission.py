@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.operators.series import state_daily_new_cases
@@ -23,22 +23,20 @@ from boletim.operators.series import state_daily_new_cases
 # standard deviation 2.9 days (Nishiura, Linton and Akhmetzhanov, 2020).
 SERIAL_INTERVAL_MEAN = 4.7
 SERIAL_INTERVAL_SD = 2.9
-MAX_LAG_DAYS = 14
 # Gamma prior of R: shape 1, scale 5 (the default of Cori et al.).
 PRIOR_SHAPE = 1.0
 PRIOR_SCALE = 5.0
 Z_95 = 1.959963984540054
 
 
-def serial_interval_weights(
-    mean: float = SERIAL_INTERVAL_MEAN, sd: float = SERIAL_INTERVAL_SD, max_lag: int = MAX_LAG_DAYS
-) -> list[float]:
-    """Gamma density at lags 1..max_lag, normalised to sum to one."""
+def serial_interval_weight(
+    gap: Column, mean: float = SERIAL_INTERVAL_MEAN, sd: float = SERIAL_INTERVAL_SD
+) -> Column:
+    """Gamma density ``gap`` days after infection, normalised to sum to one over all days."""
     shape = (mean / sd) ** 2
     scale = sd * sd / mean
-    dens = [k ** (shape - 1) * math.exp(-k / scale) for k in range(1, max_lag + 1)]
-    total = sum(dens)
-    return [d / total for d in dens]
+    total = sum(k ** (shape - 1) * math.exp(-k / scale) for k in range(1, 1000))
+    return F.pow(gap, F.lit(shape - 1)) * F.exp(-gap / F.lit(scale)) / F.lit(total)
 
 
 def _gamma_quantile(shape, scale, z):
@@ -51,23 +49,16 @@ def reproduction_number_estimate(panel: DataFrame, window: int = 7) -> DataFrame
     daily = state_daily_new_cases(panel).withColumn("day", F.unix_date("d"))
     # Corrections make some daily counts negative; incidence cannot be.
     daily = daily.withColumn("incid", F.greatest(F.coalesce("casos_novos", F.lit(0)), F.lit(0)))
-    by_day = Window.partitionBy("coduf").orderBy("day")
-    weights = serial_interval_weights()
-    # The j-th earlier row is at least j days back (days can be skipped); it
-    # is weighted by its actual distance, and rows beyond the last lag drop out.
-    exprs = []
-    for k in range(1, len(weights) + 1):
-        exprs.append(F.lag("incid", k).over(by_day).alias(f"_l{k}"))
-        exprs.append(F.lag("day", k).over(by_day).alias(f"_d{k}"))
-    wide = daily.select("*", *exprs)
-    weight_of_gap = F.array(*[F.lit(w) for w in weights])
-    infectiousness = F.lit(0.0)
-    for j in range(1, len(weights) + 1):
-        # The row j back sits (day - _dj) days back; weight it by that gap.
-        gap = (F.col("day") - F.col(f"_d{j}")).cast("int")
-        weight = F.when(gap <= len(weights), F.element_at(weight_of_gap, gap))
-        infectiousness = infectiousness + F.coalesce(weight * F.col(f"_l{j}"), F.lit(0.0))
-    wide = wide.withColumn("infecciosidade", infectiousness)
+    earlier = Window.partitionBy("coduf").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    wide = daily.withColumn("_before", F.collect_list(F.struct("day", "incid")).over(earlier))
+    wide = wide.withColumn(
+        "infecciosidade",
+        F.aggregate(
+            "_before",
+            F.lit(0.0),
+            lambda total, past: total + past["incid"] * serial_interval_weight(F.col("day") - past["day"]),
+        ),
+    ).drop("_before")
     span = Window.partitionBy("coduf").orderBy("day").rangeBetween(-(window - 1), 0)
     wide = wide.withColumn("soma_casos", F.sum("incid").over(span)).withColumn(
         "soma_infec", F.sum("infecciosidade").over(span)

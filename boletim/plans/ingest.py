@@ -31,7 +31,7 @@ from boletim.sources.extracts import (
 DEFAULT_MAIN_TABLE = "covid.mainCovid"
 DATABASE_COMMENT = "Daily public-health surveillance panel"
 
-INT_STRICT = r"^[+-]?[0-9]+$"
+INT_STRICT = r"^[+-]?[0-9]+\z"
 FIELD_COUNT = len(PANEL_COLUMNS)
 
 

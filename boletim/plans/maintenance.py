@@ -2,7 +2,7 @@
 
 None of these runs overwrites a table while reading it: they either copy
 the old contents aside first (:func:`replace_table_contents`), write a full
-new table and switch it in by renames (:func:`swap_in_table`), or overwrite
+new table and write it over the table (:func:`rewrite_table`), or overwrite
 a single partition (:func:`overwrite_partition`).
 """
 
@@ -24,7 +24,7 @@ from boletim.sinks.tables import (
     clustered_for_write,
     overwrite_partition,
     replace_table_contents,
-    swap_in_table,
+    rewrite_table,
 )
 from boletim.sources.extracts import dated_release_rows, panel_rows_from_lines
 
@@ -50,13 +50,13 @@ def profile_table(spark: SparkSession, table: str) -> DataFrame:
 def upsert_release(spark: SparkSession, table: str, lines: DataFrame) -> DataFrame:
     """Merge decoded extract lines into a panel table, newest line per place-day.
 
-    The merged rows are written as a new table and switched in, so readers
-    never see a partial merge.  A repeated run with the same lines gives the
-    same rows.
+    The merged rows are written to a staging table first and then over the table, which keeps
+    its format, partitions and column order and never goes missing.  A repeated run with the
+    same lines gives the same rows.
     """
     current = spark.table(check_name(table)).select(*PANEL_COLUMNS)
     merged = incremental_release_upsert(current, dated_release_rows(lines))
-    return swap_in_table(spark, table, merged)
+    return rewrite_table(spark, table, merged)
 
 
 def replace_report_date_partition(

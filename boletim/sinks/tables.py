@@ -140,30 +140,16 @@ def overwrite_filtered(spark: SparkSession, name: str, keep) -> DataFrame:
     return replace_table_contents(spark, name, lambda rows: rows.where(keep))
 
 
-def swap_in_table(spark: SparkSession, name: str, df: DataFrame,
-                  partition_by: str | None = None) -> DataFrame:
-    """Replace a table by a fully written new one, switched in by renames.
+def rewrite_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace a table's rows by ``df``, which may read the table, and keep its layout.
 
-    Readers see either the old table or the new one, never a half-written
-    table: the new rows are written to a staging table first, and only
-    catalog renames happen after that.  ``df`` may read the table itself.
+    The rows go to a staging table first; if the rewrite fails the staging table keeps them.
     """
-    check_name(name)
-    database, _, short = name.rpartition(".")
-    prefix = f"{database}." if database else ""
-    token = uuid.uuid4().hex[:8]
-    staging = f"{short}__staging_{token}"
-    old = f"{short}__old_{token}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(prefix + staging)
-    exists = spark.catalog.tableExists(name)
-    if exists:
-        spark.sql(f"ALTER TABLE {name} RENAME TO {prefix}{old}")
-    spark.sql(f"ALTER TABLE {prefix}{staging} RENAME TO {name}")
-    if exists:
-        spark.sql(f"DROP TABLE {prefix}{old}")
+    staging = f"{check_name(name)}__staging_{uuid.uuid4().hex[:8]}"
+    columns = spark.table(name).columns
+    df.select(*columns).write.saveAsTable(staging)
+    overwrite_table(spark.table(staging), name)
+    spark.sql(f"DROP TABLE {staging}")
     return spark.table(name)
 
 

@@ -69,7 +69,7 @@ def test_bom_and_carriage_return_are_stripped(spark):
 
 
 def test_only_one_carriage_return_is_stripped(spark):
-    row = decode_one(spark, "Norte;AA;;11;;;;2022-08-07;32;1;1;1;0;0;;;x\r\r")
+    row = decode_one(spark, "Norte;AA;;11;;;;2022-08-07;32;1;1;1;0;0;;;5\r\r")
     assert row["interior_metropolitana"] is None
 
 
@@ -125,3 +125,27 @@ def test_report_date_parsing(spark, text, valid):
 def test_epidemiological_week(spark, day, week):
     df = spark.createDataFrame([(day,)], "d string").select(F.to_date("d").alias("d"))
     assert df.select(epi_week("d")).first()[0] == week
+
+
+def test_only_one_complete_object_is_decoded(spark):
+    from boletim.functions.messages import parse_object
+
+    # Payloads made up for the test; the later ones hold more or less than one object.
+    texts = ['{"a":1}', ' {"a":{"b":[1]}} \n', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}],[1', '{"a":', "[1]", ""]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    valid = [r.ok for r in rows.select("i", parse_object("value").isNotNull().alias("ok")).orderBy("i").collect()]
+    assert valid == [True, True, *[False] * 7]
+
+
+def test_file_lines_are_numbered_across_splits(spark, tmp_path):
+    from boletim.sources.extracts import read_extract_files
+
+    for name, n in (("a.csv", 500), ("b.csv", 3)):
+        (tmp_path / name).write_text("".join(f"{name}-{k}\n" for k in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_extract_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 503 and all(r.line == f"{r.file_name}-{r.line_no}" for r in rows)

@@ -4,15 +4,18 @@ checked by held-out accuracy, constructed series and laws."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from boletim import jobs
+from boletim.config import PANEL_TOPIC
 from boletim.operators.anomalies import reporting_anomaly_flags
 from boletim.operators.clustering import curve_clustering_states
 from boletim.operators.forecast import baseline_forecast, new_case_forecast
-from boletim.operators.transmission import reproduction_number_estimate, serial_interval_weights
+from boletim.operators.nowcast import nowcast_late_reports
+from boletim.operators.transmission import reproduction_number_estimate, serial_interval_weight
 from boletim.schema import PANEL_SCHEMA
 
 
@@ -71,9 +74,10 @@ def test_reproduction_number_above_one_when_growing(spark):
     assert last.rt > 1.2
 
 
-def test_serial_interval_weights_sum_to_one():
-    w = serial_interval_weights()
-    assert abs(sum(w) - 1.0) < 1e-12 and len(w) == 14 and w.index(max(w)) in (2, 3)
+def test_serial_interval_weights_sum_to_one(spark):
+    days = spark.range(1, 400).select(serial_interval_weight(F.col("id")).alias("w"))
+    w = [r.w for r in days.collect()]
+    assert abs(sum(w) - 1.0) < 1e-9 and w.index(max(w)) in (2, 3) and min(w[:60]) > 0
 
 
 def test_states_with_the_same_shape_share_a_group(spark):
@@ -91,3 +95,25 @@ def test_nowcast_scales_recent_dates_up(spark, small_dir):
     for r in nowcast:
         assert 0 < r.completude <= 1
         assert r.relatos_previstos >= r.relatos
+
+
+def report_message(place: int, day: str, days_late: int, offset: int):
+    """A municipal report made up for the test, published some days after its date."""
+    sent = dt.datetime.fromisoformat(day) + dt.timedelta(days=1 + days_late, hours=1)
+    body = {"coduf": 11, "codmun": place, "data": day, "casosNovos": 10, "obitosNovos": 1}
+    return (None, json.dumps(body).encode(), PANEL_TOPIC, 0, offset, sent.replace(tzinfo=dt.UTC), 0)
+
+
+def test_nowcast_learns_delays_of_any_length(spark, small_dir):
+    schema = spark.read.parquet(f"{small_dir}/topic_messages.parquet").schema
+    rows = [report_message(k, "2020-03-01", 0 if k < 5 else 30, k) for k in range(10)]
+    rows += [report_message(k, "2020-03-21", 0, 20 + k) for k in range(5)]
+    found = nowcast_late_reports(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.data, r.completude, r.relatos_previstos) for r in found] == [("2020-03-21", 0.5, 10.0)]
+
+
+def test_conflicting_versions_and_short_histories_raise_no_flag(spark):
+    rows = state_rows({11: [100] * 12, 12: [1, 90]})
+    again = [r for r in state_rows({11: [101] * 12})]
+    panel = spark.createDataFrame(rows + again, PANEL_SCHEMA)
+    assert reporting_anomaly_flags(panel).count() == 0

@@ -57,12 +57,6 @@ def test_latest_date_join_broadcasts_one_row(spark, small_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_upsert_gives_the_same_rows_with_and_without_the_date_broadcast(spark, odd_dir, monkeypatch):
-    from collections import Counter
-
-    from boletim.operators import releases
-
-    broadcast = Counter(map(tuple, jobs.incremental_release_upsert(spark, odd_dir).collect()))
-    monkeypatch.setattr(releases, "MAX_BROADCAST_DATES", 0)
-    joined = jobs.incremental_release_upsert(spark, odd_dir)
-    assert Counter(map(tuple, joined.collect())) == broadcast
+def test_upsert_joins_on_keys_without_a_broadcast_hint(spark, odd_dir):
+    plan = plan_text(jobs.incremental_release_upsert(spark, odd_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

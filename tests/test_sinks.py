@@ -132,6 +132,17 @@ def test_upsert_release_is_atomic_swap_and_repeatable(spark, small_dir):
     assert names == ["panel"]
 
 
+def test_upsert_keeps_the_layout_that_an_ingest_needs(spark, small_dir):
+    table = f"{fresh_db(spark)}.mainPanel"
+    lines = spark.read.parquet(table_path(small_dir, "panel_lines"))
+    before = ingest_panel_files(spark, lines, table)
+    columns, rows = before.columns, before.count()
+    assert maintenance.upsert_release(spark, table, lines).columns == columns
+    detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    assert "orc" in detail["Provider"].lower() and spark.sql(f"SHOW PARTITIONS {table}").count() > 1
+    assert ingest_panel_files(spark, lines, table).count() == rows
+
+
 def test_replace_one_date_partition_leaves_other_files(spark, small_dir, tmp_path):
     db = fresh_db(spark)
     table = f"{db}.byDate"
