@@ -5,7 +5,7 @@ the restaurants of the word's spelling, whose contexts are the last five to no l
 context's restaurant passes its tables on to the parent it shares with others.
 Predictions are averaged over the last samples.  A word's restaurant keeps one row for every
 word of the corpus.  The spelling restaurants are as many as the alphabet allows, for contexts
-beyond three letters 500,000 dishes at most; customers of the rest sit in the shorter context.
+beyond three letters 250,000 dishes at most; customers of the rest sit in the shorter context.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from boletim.llm.words import WordHashes, space_words
 
 DISCOUNT, STRENGTH = 0.6, 1.0
 BURN_IN, SAMPLES = 2, 2
-FREQUENT = 200_000
-DEPTH, SHARED_DEPTH, DEEP_DISHES = 5, 3, 500_000
+FREQUENT = 100_000
+DEPTH, SHARED_DEPTH, DEEP_DISHES = 5, 3, 250_000
 FLUSH = 400_000
 END = b""
 
@@ -162,9 +162,9 @@ def fit_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
         found = counts.where("c > 0").mapInArrow(send, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).checkpoint()
         tables = found.where("cell = -1").first()["n"]
         cells = found.where("cell >= 0 and n > 0")
-        deep = cells.orderBy(F.desc("n"), "cell").limit(DEEP_DISHES).toPandas()
+        deep = cells.orderBy(F.desc("n"), "cell").limit(DEEP_DISHES).toArrow()
         short = F.col("cell").bitwiseAND((1 << 8 * (SHARED_DEPTH + 1)) - 1).alias("cell")
-        shared = cells.groupBy(short).agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
+        shared = cells.groupBy(short).agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
         pairs = [(f["cell"].to_numpy(), f["n"].to_numpy()) for f in (deep, shared)]
         spelling = spelling.reseat(*pairs, np.random.default_rng(sweep))
         if sweep >= BURN_IN:
@@ -197,10 +197,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts = count_words(docs.select("text", "train")).checkpoint()
     fitted, tokens, distinct = fit_words(counts)
     words = fitted.checkpoint()
-    # The most frequent words, at most 200,000, go to every task; all others are joined.
-    top = words.orderBy(F.desc("c"), "key").limit(FREQUENT).select("word", "c", "log_p").toPandas()
-    common = {bytes(w): k for k, w in enumerate(top["word"])}
-    known, logs = top["c"].to_numpy(np.int64), top["log_p"].to_numpy(np.float64)
+    # The most frequent words, at most 100,000, go to every task; all others are joined.
+    top = words.orderBy(F.desc("c"), "key").limit(FREQUENT).select("word", "c", "log_p").toArrow()
+    common = {w: k for k, w in enumerate(top["word"].to_pylist())}
+    known, logs = top["c"].to_numpy(), top["log_p"].to_numpy()
     scale = np.log10(tokens + distinct + 1)
     base = np.log10(known + 1) - scale
 
