@@ -43,6 +43,14 @@ def parse_object(value="value") -> Column:
     )
 
 
+def parse_once(value="value") -> Column:
+    """The parsed payload out of a one-row generator, for use as a column of its own.
+
+    Fields read from it then share one parse instead of each repeating it.
+    """
+    return F.explode(F.array(parse_object(value)))
+
+
 def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
