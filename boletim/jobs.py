@@ -4,25 +4,25 @@ Each job takes a session and the folder holding ``daily_panel``,
 ``panel_lines`` and ``topic_messages`` (one ``NAME.parquet`` each), reads
 the tables it needs and returns the result as a lazy DataFrame.  Jobs that
 take a report date default to :data:`boletim.config.DEFAULT_REPORT_DATE`.
-Side-effecting runs (table loads, publishing, streams) live in
-:mod:`boletim.plans` and :mod:`boletim.streaming`.
+Jobs
+that load or rewrite a table do so in a new database of their own and return the stored rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boletim.config import DEFAULT_REPLACE_DATE, DEFAULT_REPORT_DATE
-from boletim.operators import approx, checks, growth, isotonic, quality, rankings, releases
-from boletim.operators import rollups, series, snapshots
+from boletim.config import DEFAULT_REPLACE_DATE, DEFAULT_REPORT_DATE, run_folder
+from boletim.operators import approx, checks, curation, growth, isotonic, outbreaks, quality, rankings
+from boletim.operators import releases, rollups, series, smoothing, snapshots
 from boletim.operators.levels import drop_header_rows
-from boletim.plans import ingest, reports
+from boletim.plans import ingest, maintenance, publish, reports
+from boletim.schema import PANEL_COLUMNS, STORED_COLUMNS
+from boletim.sinks.tables import append_table, clustered_for_write, create_partitioned_table, run_database
 from boletim.sources.extracts import (
     dated_release_rows,
-    municipality_rows,
     panel_rows_from_lines,
     scan_extracts,
-    stored_rows,
 )
 from boletim.sources.panel import read_extract_lines_table, read_panel, table_path
 from boletim.sources.topics import read_topic_dump
@@ -41,6 +41,20 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_dump(spark, table_path(data_dir, "topic_messages"))
 
 
+def main_table(spark: SparkSession, data_dir: str) -> str:
+    """Name of a new main table that holds the panel, partitioned by state code."""
+    table = f"{run_database(spark)}.main_panel"
+    create_partitioned_table(spark, table, STORED_COLUMNS, "coduf")
+    rows = clustered_for_write(panel(spark, data_dir), "coduf", ["codmun", "data"])
+    append_table(rows.select(*STORED_COLUMNS), table)
+    return table
+
+
+def publish_targets(spark: SparkSession, database: str) -> publish.PublishTargets:
+    folder = run_folder(spark, "cards")
+    return publish.PublishTargets(f"{database}.recovery", f"{folder}/cases", topic_folder=f"{folder}/deaths")
+
+
 # Snapshots and reports on one date.
 
 
@@ -60,6 +74,21 @@ def national_cards(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
     return reports.national_cards(panel(spark, data_dir), as_of)
 
 
+def publish_national_cards(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
+    targets = publish_targets(spark, run_database(spark))
+    return publish.publish_national_cards(spark, panel(spark, data_dir), as_of, targets)
+
+
+def publish_state_report(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
+    return publish.print_state_report(panel(spark, data_dir), as_of)
+
+
+def extracts_to_state_report(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
+    database = run_database(spark)
+    targets = publish_targets(spark, database)
+    return publish.load_and_report(spark, lines(spark, data_dir), as_of, f"{database}.main_panel", targets)
+
+
 def latest_national_cards(spark, data_dir):
     return reports.latest_national_cards(panel(spark, data_dir))
 
@@ -96,6 +125,10 @@ def municipality_incidence_top(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
     return rankings.municipality_incidence_top(panel(spark, data_dir), as_of)
 
 
+def smoothed_municipal_mortality(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
+    return smoothing.smoothed_municipal_mortality(panel(spark, data_dir), as_of)
+
+
 # Time series.
 
 
@@ -136,6 +169,10 @@ def monotone_cumulative_repair(spark, data_dir):
     return isotonic.monotone_cumulative_repair(panel(spark, data_dir))
 
 
+def district_outbreak_scan(spark, data_dir):
+    return outbreaks.district_outbreak_scan(panel(spark, data_dir))
+
+
 def weekly_growth_per_state(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
     return growth.weekly_growth_per_state(panel(spark, data_dir), as_of)
 
@@ -199,11 +236,11 @@ def duplicate_key_report(spark, data_dir):
 
 
 def dedupe_panel(spark, data_dir):
-    return quality.dedupe_panel(panel(spark, data_dir))
+    return maintenance.dedupe_table(spark, main_table(spark, data_dir)).select(*PANEL_COLUMNS)
 
 
 def purge_header_rows(spark, data_dir):
-    return drop_header_rows(panel(spark, data_dir))
+    return maintenance.purge_header_rows(spark, main_table(spark, data_dir)).select(*PANEL_COLUMNS)
 
 
 def panel_quality_profile(spark, data_dir):
@@ -214,6 +251,13 @@ def validate_panel_schema(spark, data_dir):
     return quality.validate_panel_schema(spark, spark.read.parquet(table_path(data_dir, "daily_panel")))
 
 
+def curated_panel(spark, data_dir):
+    database, rows = run_database(spark), panel(spark, data_dir)
+    curation.rejected_rows(rows).write.saveAsTable(f"{database}.quarantine")
+    curation.curated_panel(rows).write.saveAsTable(f"{database}.curated_panel")
+    return spark.table(f"{database}.curated_panel")
+
+
 # Approximate aggregates.
 
 
@@ -237,19 +281,27 @@ def scan_delimited_extracts(spark, data_dir):
 
 
 def ingest_panel_files(spark, data_dir):
-    return stored_rows(lines(spark, data_dir))
+    return ingest.ingest_panel_files(spark, lines(spark, data_dir), f"{run_database(spark)}.main_panel")
+
+
+def append_release_by_state(spark, data_dir):
+    return ingest.append_panel_lines(spark, lines(spark, data_dir), main_table(spark, data_dir))
 
 
 def ingest_by_municipality(spark, data_dir):
-    return municipality_rows(lines(spark, data_dir))
+    return ingest.ingest_by_municipality(spark, lines(spark, data_dir), f"{run_database(spark)}.by_municipality")
 
 
 def ingest_audit_per_file(spark, data_dir):
-    return ingest.ingest_audit_per_file(lines(spark, data_dir))
+    log = f"{run_database(spark)}.load_log"
+    ingest.append_load_log(spark, ingest.ingest_audit_per_file(lines(spark, data_dir)), log)
+    return spark.table(log)
 
 
 def quarantine_bad_lines(spark, data_dir):
-    return ingest.quarantine_bad_lines(lines(spark, data_dir))
+    database = run_database(spark)
+    ingest.validated_ingest(spark, lines(spark, data_dir), f"{database}.main_panel", f"{database}.quarantine")
+    return spark.table(f"{database}.quarantine")
 
 
 def state_report_partitions(spark, data_dir):
@@ -261,9 +313,14 @@ def release_revision_diff(spark, data_dir):
 
 
 def incremental_release_upsert(spark, data_dir):
-    return releases.incremental_release_upsert(
-        panel(spark, data_dir), dated_release_rows(lines(spark, data_dir))
-    )
+    table = main_table(spark, data_dir)
+    return maintenance.upsert_release(spark, table, lines(spark, data_dir)).select(*PANEL_COLUMNS)
+
+
+def panel_version_history(spark, data_dir):
+    table = f"{run_database(spark)}.panel_history"
+    releases.panel_version_history(dated_release_rows(lines(spark, data_dir))).write.saveAsTable(table)
+    return spark.table(table)
 
 
 def replace_report_date(spark, data_dir, dia=DEFAULT_REPLACE_DATE):

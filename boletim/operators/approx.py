@@ -42,13 +42,12 @@ def approx_incidence_quantiles(
 def approx_heavy_districts(panel: DataFrame, share: float = 0.01) -> DataFrame:
     """Health districts holding at least ``share`` of all positive new municipal cases.
 
-    District totals are summed with map-side combining, so each task keeps
-    one partial sum per district it sees; the grand total is the sum of the
-    district totals, brought to the driver as one number.  The totals are exact, which is within any error bound.
+    District totals are summed with map-side combining, so each task keeps one partial sum per
+    district it sees.  The totals are exact, which is within any error bound.
     """
     rows = panel.where(is_municipal() & F.col("codRegiaoSaude").isNotNull()).distinct()
     positive = F.when(F.col("casosNovos") > 0, F.col("casosNovos").cast("bigint"))
     totals = rows.groupBy("codRegiaoSaude").agg(F.coalesce(F.sum(positive), F.lit(0)).alias("t"))
-    grand = totals.agg(F.sum("t").alias("grand")).first()["grand"] or 0
-    heavy = totals.where(F.col("t") >= F.lit(float(grand) * share))
+    grand = totals.agg(F.coalesce(F.sum("t"), F.lit(0)).cast("double")).scalar()
+    heavy = totals.where(F.col("t") >= grand * share)
     return heavy.select("codRegiaoSaude", F.col("t").cast("double").alias("casos_aprox"))

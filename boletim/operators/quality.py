@@ -110,23 +110,18 @@ def municipality_name_lookup(panel: DataFrame, nome: str) -> DataFrame:
     reported spelling of a code is its most frequent one, ties to the
     smallest in binary order.
     """
-    target = normalize_name(nome)
-    municipal = panel.where(is_municipal())
-    spellings = municipal.select("municipio").distinct()
-    matching = spellings.where(normalize_name_udf("municipio") == F.lit(target))
-    hits = municipal.join(matching, "municipio", "left_semi")
-    places = hits.select("codmun", "coduf", "estado").distinct()
-    codes = places.select("codmun").distinct()
-    counts = (
-        municipal.join(codes, "codmun", "left_semi")
-        .groupBy("codmun", "municipio")
-        .agg(F.count("*").alias("n"))
+    spelled = panel.where(is_municipal()).groupBy("codmun", "municipio", "coduf", "estado").agg(F.count("*").alias("n"))
+    names = spelled.groupBy("codmun", "municipio").agg(
+        F.sum("n").alias("n"), F.collect_set(F.struct("coduf", "estado")).alias("places")
     )
+    names = names.withColumn("hit", normalize_name_udf("municipio") == F.lit(normalize_name(nome)))
     # Most rows first, then the smallest spelling: the least (-rows, spelling).
-    top = counts.groupBy("codmun").agg(
-        F.min(F.struct(F.negative("n").alias("neg_n"), F.col("municipio"))).alias("m")
-    ).select("codmun", F.col("m.municipio").alias("municipio"))
-    return places.join(top, "codmun").select("codmun", "coduf", "estado", "municipio")
+    codes = names.groupBy("codmun").agg(
+        F.min(F.struct(F.negative("n").alias("neg_n"), F.col("municipio")))["municipio"].alias("municipio"),
+        F.array_distinct(F.flatten(F.collect_list(F.when(F.col("hit"), F.col("places"))))).alias("places"),
+    )
+    found = codes.select("codmun", "municipio", F.explode("places").alias("p"))
+    return found.select("codmun", "p.coduf", "p.estado", "municipio")
 
 
 def validate_panel_schema(spark: SparkSession, table: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from boletim.config import state_root
 from boletim.schema import PANEL_COLUMNS
 
 KEY = ["coduf", "codmun", "data"]
+VERSION_COUNTS = ["casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos"]
 
 
 def _key_match(left: DataFrame, right: DataFrame):
@@ -66,6 +67,25 @@ def release_revision_diff(rows: DataFrame) -> DataFrame:
     )
 
 
+def panel_version_history(rows: DataFrame) -> DataFrame:
+    """Every version of a place-day's counts, with the releases from and until which it held.
+
+    Neighbouring releases with equal counts are one version; the current one has no end.  The
+    rows valid at a release are the counts as they were known then.
+    """
+    per_release = rows.groupBy(*KEY, "release").agg(
+        F.max_by(F.struct(*VERSION_COUNTS), F.struct("file_name", "line_no")).alias("v")
+    )
+    order = Window.partitionBy(*KEY).orderBy("release")
+    versions = per_release.withColumn("_before", F.lag("v").over(order)).where(~F.col("v").eqNullSafe(F.col("_before")))
+    return versions.select(
+        *KEY,
+        F.col("release").alias("valido_desde"),
+        F.lead("release").over(order).alias("valido_ate"),
+        "v.*",
+    )
+
+
 def newest_release_on(lines: DataFrame, dia: str) -> str | None:
     """The greatest release stamp among lines dated ``dia``, or None."""
     return lines.where(F.col("data") == F.lit(dia)).agg(F.max("release")).first()[0]

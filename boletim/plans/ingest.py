@@ -57,6 +57,17 @@ def ingest_panel_files(
     return spark.table(table)
 
 
+def append_panel_lines(spark: SparkSession, lines: DataFrame, table: str = DEFAULT_MAIN_TABLE) -> DataFrame:
+    """Append extract lines to an existing main table; the files it holds stay as they are.
+
+    Nothing is merged: a line delivered twice is there twice, until a release upsert or a
+    deduplication run.
+    """
+    rows = clustered_for_write(stored_rows(lines), "coduf", ["codmun", "data"])
+    append_table(rows.select(*spark.table(table).columns), table)
+    return spark.table(table)
+
+
 def ingest_by_municipality(
     spark: SparkSession,
     lines: DataFrame,

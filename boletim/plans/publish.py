@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boletim.config import DEATHS_TOPIC, STATE_REPORT_CONSOLE_ROWS
 from boletim.operators.quality import conform_schema
 from boletim.operators.snapshots import national_snapshot
+from boletim.plans.ingest import ingest_panel_files
 from boletim.plans.reports import (
     card_columns,
     cases_card,
@@ -26,6 +27,7 @@ from boletim.plans.reports import (
 from boletim.sinks.files import show, write_parquet
 from boletim.sinks.tables import create_database, save_table
 from boletim.sinks.topics import publish
+from boletim.sources.panel import read_panel_table
 
 
 @dataclass
@@ -50,9 +52,11 @@ def publish_national_cards(
 ) -> DataFrame:
     """Build the three national cards for ``as_of`` and publish them.
 
-    Fails with :class:`SchemaMismatch` before any write when the panel lacks
-    a column of the report schema.  Returns the combined card frame.
+    Fails before any write when a card has no target, or with :class:`SchemaMismatch` when the
+    panel lacks a column of the report schema.  Returns the combined card frame.
     """
+    if not targets.cases_folder or not (targets.brokers or targets.topic_folder):
+        raise ValueError("the cases card needs a folder, the deaths card brokers or a folder")
     panel = conform_schema(spark, panel)
     snapshot = national_snapshot(panel, as_of).persist()
     try:
@@ -66,17 +70,15 @@ def publish_national_cards(
         save_table(rec, targets.recovery_table, single_file=True)
         if console:
             show(cases)
-        if targets.cases_folder:
-            write_parquet(cases, f"{targets.cases_folder}/{as_of}", single_file=True)
+        write_parquet(cases, f"{targets.cases_folder}/{as_of}", single_file=True)
         if console:
             show(deaths)
-        if targets.brokers or targets.topic_folder:
-            publish(
-                deaths_card_messages(cards),
-                targets.deaths_topic,
-                servers=targets.brokers,
-                folder=targets.topic_folder,
-            )
+        publish(
+            deaths_card_messages(cards),
+            targets.deaths_topic,
+            servers=targets.brokers,
+            folder=targets.topic_folder,
+        )
     finally:
         snapshot.unpersist()
     return card_columns(national_snapshot(panel, as_of))
@@ -93,3 +95,13 @@ def print_state_report(panel: DataFrame, as_of: str,
     report = state_report(panel, as_of)
     show(state_report_display(report), rows)
     return report
+
+
+def load_and_report(
+    spark: SparkSession, lines: DataFrame, as_of: str, table: str, targets: PublishTargets
+) -> DataFrame:
+    """The whole daily run: load the extract lines, then publish both reports from the stored table."""
+    ingest_panel_files(spark, lines, table)
+    panel = read_panel_table(spark, table)
+    publish_national_cards(spark, panel, as_of, targets)
+    return print_state_report(panel, as_of)

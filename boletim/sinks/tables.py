@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boletim.config import state_root
 from boletim.schema import PANEL_SCHEMA
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
@@ -38,6 +39,13 @@ def create_database(spark: SparkSession, name: str, comment: str | None = None,
     spark.sql(sql)
 
 
+def run_database(spark: SparkSession) -> str:
+    """A new database for the tables of one run, stored under the state root."""
+    name = f"run_{uuid.uuid4().hex[:12]}"
+    create_database(spark, name, location=f"{state_root(spark)}/{name}")
+    return name
+
+
 def column_ddl(columns: list[str]) -> str:
     """Column definitions of panel columns, in the given order."""
     types = {f.name: f.dataType.simpleString() for f in PANEL_SCHEMA.fields}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boletim.operators.levels import drop_header_rows
 from boletim.plans import maintenance
 from boletim.plans.ingest import (
+    append_panel_lines,
     append_load_log,
     ingest_audit_per_file,
     ingest_by_municipality,
@@ -219,15 +220,33 @@ def test_publish_cards_to_every_sink(spark, capsys, tmp_path):
     assert "Casos Recuperados" in out and "Obitos Acumulados" in out and "Incidencia" in out
 
 
+def test_append_adds_lines_and_keeps_the_table_files(spark):
+    table = f"{fresh_db(spark)}.main"
+    first = ingest_panel_files(spark, lines_frame(spark), table)
+    files, rows = set(first.inputFiles()), first.count()
+    assert append_panel_lines(spark, lines_frame(spark), table).count() == 2 * rows
+    assert files < set(spark.table(table).inputFiles())
+
+
 def test_publish_creates_the_recovery_database(spark, tmp_path):
     name = f"pub_{uuid.uuid4().hex[:8]}"
     panel = stored_rows(lines_frame(spark)).select(*PANEL_COLUMNS)
-    publish_national_cards(
-        spark, panel, "2022-08-07", PublishTargets(recovery_table=f"{name}.Recup"), console=False
-    )
+    targets = PublishTargets(f"{name}.Recup", str(tmp_path / "cards"), topic_folder=str(tmp_path / "topic"))
+    publish_national_cards(spark, panel, "2022-08-07", targets, console=False)
     assert spark.catalog.tableExists(f"{name}.Recup")
 
 
+def test_publishing_without_a_target_fails_before_any_write(spark, tmp_path):
+    panel = stored_rows(lines_frame(spark)).select(*PANEL_COLUMNS)
+    for targets in (
+        PublishTargets("unwritten_table", str(tmp_path / "cards")),
+        PublishTargets("unwritten_table", topic_folder=str(tmp_path / "topic")),
+    ):
+        with pytest.raises(ValueError, match="needs a folder"):
+            publish_national_cards(spark, panel, "2022-08-07", targets)
+    assert not spark.catalog.tableExists("unwritten_table")
+
+
 def test_state_report_console_shows_28_rows(spark, capsys, small_dir):
     panel = read_panel(spark, table_path(small_dir, "daily_panel"))
     report = print_state_report(panel, "2020-09-20")
@@ -253,9 +272,8 @@ def test_report_jobs_fail_on_a_schema_mismatch(spark, small_dir, tmp_path):
     with pytest.raises(SchemaMismatch):
         print_state_report(panel, "2020-09-20")
     with pytest.raises(SchemaMismatch):
-        publish_national_cards(
-            spark, panel, "2020-09-20", PublishTargets(recovery_table="unused_table")
-        )
+        targets = PublishTargets("unused_table", str(tmp_path / "cards"), topic_folder=str(tmp_path / "topic"))
+        publish_national_cards(spark, panel, "2020-09-20", targets)
     assert not spark.catalog.tableExists("unused_table")
 
 
