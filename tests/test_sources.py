@@ -65,3 +65,13 @@ def test_published_folder_round_trips(spark, tmp_path):
     texts = sorted(bytes(r.value).decode("utf-8") for r in back.collect())
     assert texts == sorted(["café", "{}"] * 2)
     assert back.where(F.col("topic") != "PanelDaily").count() == 0
+
+
+def test_extract_files_keep_their_byte_order_mark(spark, tmp_path):
+    # Made-up files: one with a mark and no closing line feed, one without either.
+    (tmp_path / "a.csv").write_bytes("\ufeffregiao;x\r\n\nb".encode())
+    (tmp_path / "b.csv").write_bytes("regiao;ã\nb\n".encode())
+    rows = sorted(tuple(r) for r in read_extract_files(spark, str(tmp_path)).collect())
+    assert rows == [
+        ("a.csv", 1, "\ufeffregiao;x\r"), ("a.csv", 2, ""), ("a.csv", 3, "b"), ("b.csv", 1, "regiao;ã"), ("b.csv", 2, "b"),
+    ]
