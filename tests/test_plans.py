@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from boletim import jobs
+from boletim.plans.ingest import quarantine_bad_lines
 from boletim.operators.rankings import municipality_incidence_top
 from boletim.operators.snapshots import national_snapshot
 from boletim.sources.extracts import stored_rows
@@ -45,7 +46,7 @@ def test_top_k_is_planned_without_full_sort(spark, small_dir):
 
 
 def test_lines_are_split_once(spark, small_dir):
-    plan = plan_text(jobs.quarantine_bad_lines(spark, small_dir))
+    plan = plan_text(quarantine_bad_lines(jobs.lines(spark, small_dir)))
     assert plan.count("split(") == 1
     plan = plan_text(stored_rows(jobs.lines(spark, small_dir)))
     assert plan.count("split(") == 1
