@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-MEMO = 400_000
+MEMO = 200_000
 _SPACE = "▁"
 
 
@@ -201,7 +201,7 @@ def encoded(model: bytes, as_ids: bool = False):
                     found = [codec.memo[w] for w in words]
                     ids = ",".join([f[1] for f in found])
                     if as_ids:
-                        out.append([int(k) for k in ids.split(",")] if ids else [])
+                        out.append(np.fromstring(ids, np.int32, sep=",") if ids else np.empty(0, np.int32))
                         continue
                     text = "".join([f[2] for f in found]).removeprefix(" ")
                     out.append((
@@ -210,7 +210,8 @@ def encoded(model: bytes, as_ids: bool = False):
                         hashlib.sha256(text.encode()).hexdigest(),
                     ))
             if as_ids:
-                yield pa.array(out, pa.list_(pa.int32()))
+                ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *out]))
             else:
                 columns = list(zip(*out, strict=True)) or [[], [], []]
                 yield pa.StructArray.from_arrays(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-WORD_MEMO = 1_000_000
+WORD_MEMO = 250_000
 
 
 class WordHashes(dict):

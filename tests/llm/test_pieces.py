@@ -4,7 +4,7 @@ import random
 
 import sentencepiece
 
-from boletim.llm.pieces import PieceCodec, encode_texts, read_model
+from boletim.llm.pieces import PieceCodec, encode_texts, encoded, read_model
 
 ODD = ["", " ", "   a", "a" * 300, "ab" * 200, " " * 100, " " * 37 + "the x", "x \n\t y", "▁ a", "日本語 \U0001f600 ok", "é́ <s> </s> <0x41>", "aaaa bbbb", "\x00 a"]
 
@@ -30,3 +30,10 @@ def test_rows_keep_their_digests(spark):
     empty = hashlib.sha256(b"").hexdigest()
     assert [r.n_tokens for r in found] == [2, 2, 0, 0]
     assert found[2].ids_sha256 == found[3].decoded_sha256 == empty
+
+
+def test_ids_of_a_column(spark):
+    rows = [(t,) for t in [None, *ODD]]
+    found = spark.createDataFrame(rows, "text string").select("text", encoded(read_model(), as_ids=True)("text").alias("ids")).collect()
+    codec = PieceCodec(read_model())
+    assert [r.ids for r in found] == [codec.encode(r.text) for r in found]
