@@ -116,7 +116,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     filed = classes.select("id", F.explode(index_keys("signature")).alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = filed.join(shared, "key").checkpoint()
-    texts = docs
+    # Only the texts of documents that meet another are read again; the rest move once.
+    wanted = members.select("id").distinct()
+    texts = docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").checkpoint()
 
     # First every member against one centre of its bucket: the text that meets most others,
     # which in a group of edited copies is the one nearest to their origin.  Large groups join

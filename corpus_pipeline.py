@@ -29,12 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
     """
-    found = near_duplicates(docs).checkpoint()
-    gone = found.where("not kept").select("doc_id")
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(gone.unionByName(repeated).distinct(), "doc_id", "left_anti")
-    of_many = docs.join(repeated, "doc_id", "left_semi").join(gone.distinct(), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return once.unionByName(of_many).select(docs.columns)
+    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    # The join finds the rows dealt by doc_id already, so texts move once.
+    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(gone, "doc_id", "left_anti")
+    return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
