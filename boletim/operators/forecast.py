@@ -1,11 +1,11 @@
 """Short-term forecast of each state's daily new cases.
 
 Each state's daily series (one value per report date, so bounded by the
-calendar) is handed to pandas once.  A few simple forecasters are
-backtested on the two weeks before the cutoff, using only data up to the
-start of those two weeks, and the one with the lowest mean absolute error
-forecasts the two weeks after the cutoff.  The seven-day mean is among the
-candidates, so the choice never backtests worse than that baseline.
+calendar) is handed to pandas once.  Every forecaster reads the whole
+history, with weights that halve at its own pace.  Each is backtested from
+every second week of the history, using only data up to that day, and the one
+with the lowest mean absolute error forecasts the two weeks after the cutoff.
+The seven-day mean is among them and wins ties.
 """
 
 from __future__ import annotations
@@ -26,64 +26,45 @@ from boletim.operators.snapshots import latest_report_date_value
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HORIZON_DAYS = 14
+# Days in which a value's weight halves.
+HALF_LIVES = (3, 7, 14)
 FORECAST_SCHEMA = "coduf int, data string, previsao double"
 
 
-def _mean_last(y: np.ndarray, days: int) -> float:
-    tail = y[-days:]
-    return float(np.mean(tail)) if len(tail) else 0.0
-
-
-def _candidates(history: pd.Series, horizon: pd.DatetimeIndex) -> dict[str, np.ndarray]:
-    """Forecasts of the values on ``horizon`` dates from a dated ``history``."""
-    y = history.to_numpy(dtype=float)
-    last = history.index.max()
-    steps = np.array([(d - last).days for d in horizon], dtype=float)
-    out = {"mean7": np.full(len(horizon), _mean_last(y, 7))}
-    out["median7"] = np.full(len(horizon), float(np.median(y[-7:])) if len(y) else 0.0)
-    recent, before = _mean_last(y, 7), _mean_last(y[:-7], 7) if len(y) > 7 else 0.0
-    if before > 0 and recent > 0:
-        weekly = np.clip(recent / before, 0.5, 2.0)
-        daily = weekly ** (1 / 7)
-        damp = 0.9 ** (steps / 7)
-        out["trend7"] = recent * daily ** (steps * damp)
-    if len(y) >= 28:
-        # Day-of-week profile of the last four weeks, scaled to the last week.
-        frame = pd.DataFrame({"y": y[-28:]}, index=history.index[-28:])
-        profile = frame.groupby(frame.index.dayofweek)["y"].mean()
-        base = profile.mean()
-        if base > 0:
-            factors = np.array([profile.get(d.dayofweek, base) / base for d in horizon])
-            out["weekday7"] = _mean_last(y, 7) * factors
-    return {k: np.clip(v, 0.0, None) for k, v in out.items()}
+def _forecasts(days: np.ndarray, y: np.ndarray, horizon: np.ndarray) -> dict[str, np.ndarray]:
+    """Forecasts for the ``horizon`` days from the values ``y`` on earlier ``days``."""
+    out = {"mean7": np.full(len(horizon), y[-7:].mean() if len(y) else 0.0)}
+    for half_life in HALF_LIVES:
+        weights = 0.5 ** ((days.max(initial=0) - days) / half_life)
+        level = (weights * y).sum() / max(weights.sum(), 1e-9)
+        out[f"level{half_life}"] = np.full(len(horizon), level)
+        # Each weekday's part of the level, drawn to an even week by one week's weight.
+        long = 0.5 ** ((days.max(initial=0) - days) / (4 * half_life))
+        mean = (long * y).sum() / max(long.sum(), 1e-9)
+        sums = np.bincount(days % 7, long * y, 7) + mean
+        parts = sums / (np.bincount(days % 7, long, 7) + 1)
+        out[f"weekday{half_life}"] = level * parts[horizon % 7] / max(parts.mean(), 1e-9)
+    return out
 
 
 def _forecast_state(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.assign(d=pd.to_datetime(pdf["data"]))
-    train = pdf[pdf["is_train"]].dropna(subset=["casos_novos"]).set_index("d")["casos_novos"].sort_index()
-    target = pdf[~pdf["is_train"]].sort_values("d")
-    if target.empty:
-        return pd.DataFrame({"coduf": [], "data": [], "previsao": []})
-    horizon = pd.DatetimeIndex(target["d"])
-    choice = "mean7"
-    if len(train) > HORIZON_DAYS + 7:
-        split = train.index.max() - pd.Timedelta(days=HORIZON_DAYS)
-        fit, check = train[train.index <= split], train[train.index > split]
-        scores = {
-            name: float(np.mean(np.abs(pred - check.to_numpy())))
-            for name, pred in _candidates(fit, pd.DatetimeIndex(check.index)).items()
-        }
-        choice = min(scores, key=lambda k: (scores[k], k != "mean7"))
-    if train.empty:
-        prediction = np.zeros(len(horizon))
-    else:
-        forecasts = _candidates(train, horizon)
-        prediction = forecasts.get(choice, forecasts["mean7"])
+    pdf = pdf.assign(day=pd.to_datetime(pdf["data"]).to_numpy().astype("datetime64[D]").astype(np.int64))
+    pdf = pdf.sort_values("day")
+    train = pdf[pdf["is_train"]].dropna(subset=["casos_novos"])
+    target = pdf[~pdf["is_train"]]
+    days, y = train["day"].to_numpy(), train["casos_novos"].to_numpy(dtype=float)
+    errors: dict[str, float] = {"mean7": 0.0}
+    for end in range(days.max(initial=0) - HORIZON_DAYS, days.min(initial=0), -HORIZON_DAYS):
+        known, ahead = days <= end, (days > end) & (days <= end + HORIZON_DAYS)
+        for name, values in _forecasts(days[known], y[known], days[ahead]).items():
+            errors[name] = errors.get(name, 0.0) + float(np.abs(values - y[ahead]).sum())
+    choice = min(errors, key=lambda name: (errors[name], name != "mean7"))
+    prediction = _forecasts(days, y, target["day"].to_numpy())[choice]
     return pd.DataFrame(
         {
             "coduf": target["coduf"].to_numpy(),
             "data": target["data"].to_numpy(),
-            "previsao": prediction.astype(float),
+            "previsao": np.maximum(prediction, 0.0),
         }
     )
 
