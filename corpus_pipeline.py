@@ -19,8 +19,14 @@ from boletim.llm.pieces import encoded, read_model
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or letters, which have no language."""
-    language = language_of(document_models(docs), "text")
+    """Drop documents without text or letters, which have no language.
+
+    The others stay, also where no row names a language to learn from.
+    """
+    models = document_models(docs)
+    if not models.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    language = language_of(models, "text")
     return docs.withColumn("_language", language).where(F.col("_language.lang_pred") != UNKNOWN).drop("_language")
 
 

@@ -12,3 +12,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = found.select(F.coalesce("doc_id", F.lit(-1))).collect()
     assert sorted(r[0] for r in kept) == [-1, -1, 2, 7, 9]
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
+def test_texts_stay_where_no_language_is_named(spark):
+    rows = [(1, "a clean text", None), (2, "ein Satz", None), (3, "12 !?", None), (4, "", None), (5, None, None), (None, "água", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.text for r in found.collect()} == {"a clean text", "ein Satz", "água"}
