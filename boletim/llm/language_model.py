@@ -1,7 +1,8 @@
 """A hierarchical Pitman-Yor language model, seated by Gibbs sampling.
 
-The words of the training texts sit in one restaurant.  Each of its tables sends a customer to
-the restaurants of the word's spelling, whose contexts are the last five to no letters; a
+A word sits in the restaurant of the two words before it.  Each table there sends a customer to
+the restaurant of the one word before, whose tables send theirs to the restaurant of all words.
+Each of its tables sends a customer to the restaurants of the word's spelling, whose contexts are the last five to no letters; a
 context's restaurant passes its tables on to the parent it shares with others.
 Predictions are averaged over the last samples.  A word's restaurant keeps one row for every
 word of the corpus.  The spelling restaurants are as many as the alphabet allows, for contexts
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.llm.language_id import remainder
-from boletim.llm.words import WordHashes, space_words
+from boletim.llm.words import WordHashes, mix, space_words
 
 DISCOUNT, STRENGTH = 0.6, 1.0
 BURN_IN, SAMPLES = 2, 2
 FREQUENT = 100_000
 DEPTH, SHARED_DEPTH, DEEP_DISHES = 5, 3, 250_000
 FLUSH = 400_000
+GROUP, SLICE = 500_000, 2_000_000
 END = b""
 
 
@@ -124,9 +126,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
+        hashes = WordHashes()
 
         def flush() -> pa.RecordBatch:
-            rows = pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "c"])
+            keys = hashes.of(list(seen)).view(np.int64)
+            rows = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["key", "word", "c"])
             seen.clear()
             return rows
 
@@ -138,11 +142,11 @@ def count_words(docs: DataFrame) -> DataFrame:
                     yield flush()
         yield flush()
 
-    return docs.mapInArrow(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
+    return docs.mapInArrow(count, "key long, word binary, c long").groupBy("key", "word").agg(F.sum("c").alias("c"))
 
 
-def fit_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
-    """Averaged log10 probability of every counted word; also the training tokens and distinct words."""
+def fit_words(counts: DataFrame) -> DataFrame:
+    """Averaged probability ``p`` of every word without its context, from its customers ``c``."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
     spelling, tables, kept = Spelling(), distinct, []
     for sweep in range(BURN_IN + SAMPLES if tokens else 0):
@@ -171,7 +175,6 @@ def fit_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
             kept.append((spelling, tables))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             words, customers = batch["word"].to_pylist(), batch["c"].to_numpy()
             if not words:
@@ -181,10 +184,133 @@ def fit_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
                 base = np.maximum(np.exp(model.words(words)), 1e-300)
                 seats = seat(customers, (STRENGTH + DISCOUNT * total) * base, np.random.default_rng([number, len(words)]))
                 mean += (customers - DISCOUNT * seats + (STRENGTH + DISCOUNT * total) * base) / (STRENGTH + tokens) / len(kept)
-            logs = np.log10(mean) if kept else np.array([-(len(w) + 1) * np.log10(256) for w in words])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.of(words).view(np.int64)), batch["word"], batch["c"], pa.array(logs)], ["key", "word", "c", "log_p"])
+            if not kept:
+                mean = np.maximum(256.0 ** -np.array([len(w) + 1 for w in words]), 1e-300)
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(mean)], ["key", "p"])
+
+    return counts.mapInArrow(predict, "key long, p double")
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte, since most are small."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    raw = pa.decompress(data, 8 * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, size).T).view(np.int64).ravel()
+
+
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(mix(a.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64))
+
 
-    return counts.mapInArrow(predict, "key long, word binary, c long, log_p double"), tokens, distinct
+class Contexts:
+    """Restaurants of the words after two known words and after the last of them.
+
+    ``grams`` are the three columns of all runs of three words; ``train`` marks those that are
+    customers.  All runs with the same middle word have to be there.
+    """
+
+    def __init__(self, grams: list[np.ndarray], train: np.ndarray):
+        u, v, w = grams
+        _, first, self.cell = np.unique(_pair(_pair(u, v).view(np.int64), w), return_index=True, return_inverse=True)
+        self.customers = np.bincount(self.cell, train).astype(np.int64)
+        u, v, w = u[first], v[first], w[first]
+        self.room = np.unique(_pair(u, v), return_inverse=True)[1]
+        _, first, self.parent = np.unique(_pair(v, w), return_index=True, return_inverse=True)
+        self.parent_room = np.unique(v[first], return_inverse=True)[1]
+        self.words, self.word = np.unique(w[first], return_inverse=True)
+
+    def sweeps(self, p: np.ndarray, draw: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Seat all customers again and again, given the probability of each of ``words`` without context.
+
+        Yields each run's probability and the customers sent on for each word, for the last samples.
+        """
+        base = p[self.word]
+        below = base
+        tables = np.minimum(self.customers, 1)
+        sent = np.minimum(np.bincount(self.parent, tables), 1)
+        for sweep in range(BURN_IN + SAMPLES):
+            fresh = STRENGTH + DISCOUNT * np.bincount(self.room, tables)[self.room]
+            tables = seat(self.customers, np.maximum(fresh * below[self.parent], 1e-300), draw)
+            arrived = np.bincount(self.parent, tables).astype(np.int64)
+            fresh = STRENGTH + DISCOUNT * np.bincount(self.parent_room, sent)[self.parent_room]
+            sent = seat(arrived, np.maximum(fresh * base, 1e-300), draw)
+            below = _predicted(arrived, sent, self.parent_room, base)
+            if sweep >= BURN_IN:
+                yield _predicted(self.customers, tables, self.room, below[self.parent])[self.cell], np.bincount(self.word, sent).astype(np.int64)
+
+
+def _predicted(customers: np.ndarray, tables: np.ndarray, room: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Probability of each dish in its room, given its probability in the parent."""
+    new = STRENGTH + DISCOUNT * np.bincount(room, tables)[room]
+    return (customers - DISCOUNT * tables + new * parent) / (STRENGTH + np.bincount(room, customers)[room])
+
+
+def score_in_context(texts: DataFrame, counts: DataFrame, common: np.ndarray) -> DataFrame:
+    """Log10 probability of each ``row`` of ``texts``, in parts to be summed.
+
+    ``texts`` has ``row``, ``train``, ``n_tokens`` and ``words``, the packed keys of the text's words; a number
+    below the size of ``common`` stands for the key there.  Runs of three words are dealt by their
+    middle word, so that a task has the whole restaurants of its contexts.
+    """
+    groups = 1 + (texts.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP
+    end = int(WordHashes().of([END]).view(np.int64)[0])
+    end = int(np.flatnonzero(common == end)[0]) if end in common else end
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["n_tokens"].to_numpy()
+            slices = np.cumsum(sizes) // SLICE
+            for number in np.unique(slices):
+                own = np.flatnonzero(slices == number)
+                part = batch.slice(own[0], len(own))
+                w = np.concatenate([unpacked(d.as_py(), n) for d, n in zip(part["words"], sizes[own].tolist(), strict=True)])
+                # Every text ends with the end mark, which also stands before its first word.
+                v = np.append(end, w[:-1])
+                u = np.where(v == end, end, np.append(end, v[:-1]))
+                row = np.repeat(2 * part["row"].to_numpy() + part["train"].to_numpy(zero_copy_only=False), sizes[own])
+                place = mix(v.view(np.uint64))
+                order = np.argsort(place, kind="stable")
+                group = ((place[order] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+                cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+                out = [{"group": int(group[a]), "n": b - a} | {k: packed(x[order[a:b]]) for k, x in (("u", u), ("v", v), ("w", w), ("row", row))} for a, b in zip(cuts, cuts[1:], strict=False)]
+                yield pa.RecordBatch.from_pylist(out, _DEALT)
+
+    dealt = texts.mapInArrow(deal, "group long, n long, u binary, v binary, w binary, row binary")
+
+    def read(table: pa.Table) -> tuple[Contexts, np.ndarray, np.ndarray]:
+        sizes = table["n"].to_pylist()
+        u, v, w, row = (np.concatenate([unpacked(d.as_py(), n) for d, n in zip(table[k], sizes, strict=True)]) for k in ("u", "v", "w", "row"))
+        found = Contexts([u, v, w], row & 1)
+        coded = (found.words >= 0) & (found.words < len(common))
+        return found, np.where(coded, common[np.where(coded, found.words, 0)], found.words), row >> 1
+
+    def send(table: pa.Table) -> pa.Table:
+        # The chain starts from the words' frequencies within the group.
+        found, keys, _ = read(table)
+        seen = np.bincount(found.word, np.bincount(found.parent, found.customers)) + 1
+        *_, (_, sent) = found.sweeps(seen / seen.sum(), np.random.default_rng(len(keys)))
+        return pa.table({"group": pa.array(np.full(len(keys), table["group"][0].as_py())), "key": keys, "n": sent})
+
+    sent = dealt.groupBy("group").applyInArrow(send, "group long, key long, n long").checkpoint()
+    customers = sent.groupBy("key").agg(F.sum("n").alias("c"))
+    single = fit_words(counts.select("key", "word").join(customers, "key").checkpoint())
+
+    def score(table: pa.Table, single: pa.Table) -> pa.Table:
+        found, keys, row = read(table)
+        single = single.sort_by("key")
+        p = single["p"].to_numpy()[np.searchsorted(single["key"].to_numpy(), keys)]
+        mean = sum(chance for chance, _ in found.sweeps(p, np.random.default_rng(len(keys)))) / SAMPLES
+        rows, at = np.unique(row, return_inverse=True)
+        return pa.table({"row": rows, "score": np.bincount(at, np.log10(mean))})
+
+    known = sent.select("group", "key").join(single, "key")
+    return dealt.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(score, "row long, score double")
+
+
+_DEALT = pa.schema([("group", pa.int64()), ("n", pa.int64()), *((k, pa.binary()) for k in ("u", "v", "w", "row"))])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -195,12 +321,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``train``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
     """
     counts = count_words(docs.select("text", "train")).checkpoint()
-    fitted, tokens, distinct = fit_words(counts)
-    words = fitted.checkpoint()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
     # The most frequent words, at most 100,000, go to every task; all others are joined.
-    top = words.orderBy(F.desc("c"), "key").limit(FREQUENT).select("word", "c", "log_p").toArrow()
+    top = counts.orderBy(F.desc("c"), "key").limit(FREQUENT).toArrow()
     common = {w: k for k, w in enumerate(top["word"].to_pylist())}
-    known, logs = top["c"].to_numpy(), top["log_p"].to_numpy()
+    known = top["c"].to_numpy()
     scale = np.log10(tokens + distinct + 1)
     base = np.log10(known + 1) - scale
 
@@ -211,40 +336,43 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for text in batch:
                 found = [*space_words(text.as_py()), END]
                 at = np.array([common.get(w, -1) for w in found])
-                rest = Counter([w for w, k in zip(found, at.tolist(), strict=True) if k < 0])
+                rare = np.flatnonzero(at < 0)
+                words = at.copy()
+                words[rare] = hashes.of([found[k] for k in rare.tolist()]).view(np.int64)
+                rest = Counter(words[rare].tolist())
                 at = at[at >= 0]
-                keys = hashes.of(list(rest)).view(np.int64).tolist()
                 rows.append({
-                    "n_tokens": len(found), "n_known": int((known[at] > 0).sum()), "base": float(base[at].sum()), "score": float(logs[at].sum()),
-                    "rest": [{"key": k, "n": n} for k, n in zip(keys, rest.values(), strict=True)],
+                    "n_tokens": len(found), "n_known": int((known[at] > 0).sum()), "base": float(base[at].sum()), "words": packed(words),
+                    "rest": [{"key": k, "n": n} for k, n in rest.items()],
                 })
             yield pa.array(rows, _READ)
 
-    kind = "n_tokens long, n_known long, base double, score double, rest array<struct<key:long,n:int>>"
+    kind = "n_tokens long, n_known long, base double, words binary, rest array<struct<key:long,n:int>>"
     parts = docs.select("doc_id", "train", F.monotonically_increasing_id().alias("row"), F.arrow_udf(read, kind)("text").alias("d")).checkpoint()
-    rare = parts.select("row", F.explode("d.rest").alias("r")).select("row", "r.key", "r.n").join(words.select("key", "c", "log_p"), "key")
+    rare = parts.select("row", F.explode("d.rest").alias("r")).select("row", "r.key", "r.n").join(counts.select("key", "c"), "key")
     sums = rare.groupBy("row").agg(
         F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("n") * (F.log10(F.col("c") + 1) - F.lit(float(scale)))).alias("base"),
-        F.sum(F.col("n") * F.col("log_p")).alias("score"),
     )
+    texts = parts.select("row", "train", "d.n_tokens", "d.words")
+    scores = score_in_context(texts, counts, top["key"].to_numpy()).groupBy("row").agg(F.sum("score").alias("score"))
 
     def added(name: str) -> Column:
         return F.col(f"d.{name}") + F.coalesce(F.col(f"s.{name}"), F.lit(0))
 
-    return parts.join(sums.select("row", F.struct("n_known", "base", "score").alias("s")), "row", "left").select(
+    return parts.join(sums.select("row", F.struct("n_known", "base").alias("s")), "row", "left").join(scores, "row").select(
         "doc_id",
         "train",
         "d.n_tokens",
         added("n_known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         added("base").alias("base_score"),
-        added("score").alias("score"),
+        "score",
     )
 
 
 _READ = pa.struct([
-    ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
+    ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("words", pa.binary()),
     ("rest", pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int32())]))),
 ])
 

@@ -146,6 +146,15 @@ def test_word_frequencies_and_a_proper_model(spark):
     assert rows[20].score < rows[21].score == rows[None].score
 
 
+def test_a_text_is_likelier_than_its_words_shuffled(spark):
+    line = "one old river runs over seven grey stones"
+    shuffled = "stones grey over one runs seven river old"
+    docs = frame(spark, [line] * 30 + sentences(ENGLISH, 5) + [line, shuffled]).withColumn("train", F.coalesce(F.col("doc_id") < 35, F.lit(False)))
+    rows = {r.doc_id: r for r in score_texts(docs).collect()}
+    assert rows[35].base_score == pytest.approx(rows[36].base_score)
+    assert rows[35].score > rows[36].score + 3
+
+
 def test_quality_of_held_out_texts(spark):
     good = [". ".join(sentences(ENGLISH, 5, k, 12)) + "." for k in range(30)]
     bad = [" ".join(f"{w}$$$ ###" for w in s.split()) for s in sentences(ENGLISH, 30, 3)]
