@@ -4,15 +4,14 @@ A word sits in the restaurant of the two words before it.  Each table there send
 the restaurant of the one word before, whose tables send theirs to the restaurant of all words.
 Each of its tables sends a customer to the restaurants of the word's spelling, whose contexts are the last five to no letters; a
 context's restaurant passes its tables on to the parent it shares with others.
-Predictions are averaged over the last samples.  A word's restaurant keeps one row for every
-word of the corpus.  The spelling restaurants are as many as the alphabet allows, for contexts
-beyond three letters 250,000 dishes at most; customers of the rest sit in the shorter context.
+Predictions are averaged over the last samples.  Restaurants are tables, seated in tasks that hold
+whole contexts; only those of one letter or none, at most 65,536 dishes, are seated in one place.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from boletim.llm.words import WordHashes, mix, space_words
 DISCOUNT, STRENGTH = 0.6, 1.0
 BURN_IN, SAMPLES = 2, 2
 FREQUENT = 100_000
-DEPTH, SHARED_DEPTH, DEEP_DISHES = 5, 3, 250_000
+DEPTH, DEEP_DISHES, CELLS = 5, 250_000, 200_000
 FLUSH = 400_000
 GROUP, SLICE = 500_000, 2_000_000
 END = b""
@@ -63,41 +62,31 @@ class Spelling:
             out = out * _find(rooms, backoff, cell >> 8, 1.0) + _find(keys, extra, cell, 0.0)
         return out
 
-    def words(self, words: list[bytes]) -> np.ndarray:
-        """Natural log-probability of each word's spelling with its end."""
-        if not self.levels:
-            return np.array([-(len(w) + 1) * np.log(256) for w in words])
-        cells, starts = spelled(words)
-        return np.add.reduceat(np.log(self.probability(cells)), starts)
+    def reseat(self, cells: np.ndarray, customers: np.ndarray, depths: range, draw: np.random.Generator) -> tuple[Spelling, np.ndarray, np.ndarray]:
+        """Seat the customers of ``depths``, deepest first, given the current parents' predictions.
 
-    def reseat(self, deep: tuple, shared: tuple, draw: np.random.Generator) -> Spelling:
-        """Seat all customers anew, given the current parents' predictions.
-
-        ``deep`` are cells and customers of the longest contexts, ``shared`` those of all contexts of
-        three letters, the deep ones included.
+        Also returns the dishes of the last depth and their tables, which are the next one's customers.
         """
         levels = []
-        cells, customers = deep
-        for depth in range(DEPTH, -1, -1):
+        for depth in depths:
             width = 8 * (depth + 1)
-            if depth == SHARED_DEPTH:
-                inside = np.bincount(np.searchsorted(shared[0], deep[0] & ((1 << width) - 1)), deep[1], len(shared[0]))
-                cells, customers = np.append(cells, shared[0]), np.append(customers, shared[1] - inside)
             keys, at = np.unique(cells & ((1 << width) - 1), return_inverse=True)
-            counts = np.bincount(at, customers).astype(np.int64)
-            keys, counts = keys[counts > 0], counts[counts > 0]
-            rooms, room = np.unique(keys >> 8, return_inverse=True)
+            counts = np.bincount(at, customers, len(keys)).astype(np.int64)
+            cells, customers = keys[counts > 0], counts[counts > 0]
+            if not len(cells):
+                break
+            rooms, room = np.unique(cells >> 8, return_inverse=True)
             parent = Spelling()
             parent.levels = [level for level in self.levels if level[4] < width]
             dishes = np.bincount(room)
-            tables = seat(counts, (STRENGTH + DISCOUNT * dishes[room]) * parent.probability(keys), draw)
-            total = STRENGTH + np.bincount(room, counts)
+            tables = seat(customers, (STRENGTH + DISCOUNT * dishes[room]) * parent.probability(cells), draw)
+            total = STRENGTH + np.bincount(room, customers)
             backoff = (STRENGTH + DISCOUNT * np.bincount(room, tables)) / total
-            levels.append((keys, (counts - DISCOUNT * tables) / total[room], rooms, backoff, width))
-            cells, customers = keys, tables
+            levels.append((cells, (customers - DISCOUNT * tables) / total[room], rooms, backoff, width))
+            customers = tables
         out = Spelling()
-        out.levels = levels[::-1]
-        return out
+        out.levels = [level for level in self.levels if level[4] <= 8 * depths[-1]] + levels[::-1]
+        return out, cells, customers
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
@@ -145,50 +134,109 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "key long, word binary, c long").groupBy("key", "word").agg(F.sum("c").alias("c"))
 
 
+def spelling_logs(words: DataFrame, cells: DataFrame, name: str) -> DataFrame:
+    """Add the natural log-probability of each ``word``'s spelling as the column ``name``.
+
+    ``cells`` has ``log_p`` for every letter after its context.  The most frequent, at most 250,000, go to
+    every task; all others are joined.
+    """
+    top = cells.orderBy(F.desc("n"), "cell").limit(DEEP_DISHES).select("cell", "log_p").toArrow().sort_by("cell")
+    keys, logs = top["cell"].to_numpy(), top["log_p"].to_numpy()
+
+    def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            if not len(batch):
+                yield pa.array([], _SPELT)
+                continue
+            found, starts = spelled(batch.to_pylist())
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            hit = keys[at] == found
+            ends = np.append(0, np.cumsum(np.add.reduceat((~hit).astype(np.int32), starts))).astype(np.int32)
+            rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[~hit]))
+            yield pa.StructArray.from_arrays([pa.array(np.add.reduceat(np.where(hit, logs[at], 0.0), starts)), rest], ["log_p", "rest"])
+
+    # Spark may evaluate a deterministic function once more for each filter.
+    spelt = words.withColumn("_s", F.arrow_udf(look, "log_p double, rest array<long>").asNondeterministic()("word"))
+    if len(keys) < DEEP_DISHES:
+        return spelt.select(*words.columns, F.col("_s.log_p").alias(name))
+    whole = spelt.where(F.size("_s.rest") == 0).select(*words.columns, F.col("_s.log_p").alias(name))
+    parts = spelt.where(F.size("_s.rest") > 0).select(*words.columns, F.col("_s.log_p").alias("_known"), F.explode("_s.rest").alias("cell"))
+    parts = parts.join(cells.select("cell", "log_p"), "cell").groupBy(*words.columns, "_known").agg(F.sum("log_p").alias("_rest"))
+    return whole.unionByName(parts.select(*words.columns, (F.col("_known") + F.col("_rest")).alias(name)))
+
+
+_SPELT = pa.struct([("log_p", pa.float64()), ("rest", pa.list_(pa.int64()))])
+
+
+def cell_seater(short: Spelling, sweep: int) -> Callable[[pa.Table], pa.Table]:
+    """Seats the contexts of two letters and more, given the shorter ones.
+
+    The result has ``log_p`` for every cell; rows without it are the customers sent to the shorter contexts.
+    """
+
+    def seat_cells(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell")
+        cells, customers = table["cell"].to_numpy(), table["n"].to_numpy()
+        own, draw = short, np.random.default_rng([sweep, len(cells), int(cells[0])])
+        for _ in range(BURN_IN + 1):
+            own, dishes, sent = own.reseat(cells, customers, range(DEPTH, 1, -1), draw)
+        logs = pa.array(np.log(own.probability(cells)))
+        return pa.table({
+            "cell": np.append(cells, dishes & 0xFFFF), "n": np.append(customers, sent),
+            "log_p": pa.concat_arrays([logs, pa.nulls(len(dishes), pa.float64())]),
+        })
+
+    return seat_cells
+
+
 def fit_words(counts: DataFrame) -> DataFrame:
     """Averaged probability ``p`` of every word without its context, from its customers ``c``."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
-    spelling, tables, kept = Spelling(), distinct, []
+    short, tables, totals = Spelling(), distinct, []
+    # Letters are equally likely at first.
+    even = (F.length("word") + 1) * F.lit(-float(np.log(256)))
+    spelt, predicted = counts.withColumn("log_p", even), counts
     for sweep in range(BURN_IN + SAMPLES if tokens else 0):
 
-        def send(batches: Iterator[pa.RecordBatch], spelling=spelling, tables=tables, sweep=sweep) -> Iterator[pa.RecordBatch]:
+        def send(batches: Iterator[pa.RecordBatch], tables=tables, sweep=sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 words, customers = batch["word"].to_pylist(), batch["c"].to_numpy()
                 if not words:
                     continue
                 draw = np.random.default_rng([sweep, len(words), int(customers.sum())])
-                sent = seat(customers, (STRENGTH + DISCOUNT * tables) * np.exp(spelling.words(words)), draw)
+                base = np.maximum(np.exp(batch["log_p"].to_numpy()), 1e-300)
+                sent = seat(customers, (STRENGTH + DISCOUNT * tables) * base, draw)
                 cells, starts = spelled(words)
                 keys, at = np.unique(cells, return_inverse=True)
                 sums = np.bincount(at, np.repeat(sent, np.diff(starts, append=len(cells)))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.append(keys, -1)), pa.array(np.append(sums, sent.sum()))], ["cell", "n"])
 
-        found = counts.where("c > 0").mapInArrow(send, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).checkpoint()
-        tables = found.where("cell = -1").first()["n"]
-        cells = found.where("cell >= 0 and n > 0")
-        deep = cells.orderBy(F.desc("n"), "cell").limit(DEEP_DISHES).toArrow()
-        short = F.col("cell").bitwiseAND((1 << 8 * (SHARED_DEPTH + 1)) - 1).alias("cell")
-        shared = cells.groupBy(short).agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
-        pairs = [(f["cell"].to_numpy(), f["n"].to_numpy()) for f in (deep, shared)]
-        spelling = spelling.reseat(*pairs, np.random.default_rng(sweep))
+        found = spelt.select("word", "c", "log_p").mapInArrow(send, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).checkpoint()
+        size, tables = found.agg(F.count("*"), F.sum(F.when(F.col("cell") == -1, F.col("n")))).first()
+        # Cells whose contexts end in the same two letters share their restaurants.
+        ending = F.shiftright("cell", 8).bitwiseAND(0xFFFF) % (1 + size // CELLS)
+        seated = found.where("cell >= 0").groupBy(ending.alias("ending")).applyInArrow(cell_seater(short, sweep), "cell long, n long, log_p double").checkpoint()
+        sent = seated.where("log_p is null").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
+        short, _, _ = short.reseat(sent["cell"].to_numpy(), sent["n"].to_numpy(), range(1, -1, -1), np.random.default_rng(sweep))
+        cells = seated.where("log_p is not null")
+        if sweep < BURN_IN + SAMPLES - 1:
+            spelt = spelling_logs(counts, cells, "log_p")
         if sweep >= BURN_IN:
-            kept.append((spelling, tables))
+            predicted = spelling_logs(predicted, cells, f"log_{len(totals)}")
+            totals.append(tables)
+    if not totals:
+        return spelt.select("key", F.greatest(F.exp("log_p"), F.lit(1e-300)).alias("p"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, customers = batch["word"].to_pylist(), batch["c"].to_numpy()
-            if not words:
-                continue
-            mean = np.zeros(len(words))
-            for number, (model, total) in enumerate(kept):
-                base = np.maximum(np.exp(model.words(words)), 1e-300)
-                seats = seat(customers, (STRENGTH + DISCOUNT * total) * base, np.random.default_rng([number, len(words)]))
-                mean += (customers - DISCOUNT * seats + (STRENGTH + DISCOUNT * total) * base) / (STRENGTH + tokens) / len(kept)
-            if not kept:
-                mean = np.maximum(256.0 ** -np.array([len(w) + 1 for w in words]), 1e-300)
+            customers, mean = batch["c"].to_numpy(), np.zeros(len(batch))
+            for number, total in enumerate(totals):
+                new = (STRENGTH + DISCOUNT * total) * np.maximum(np.exp(batch[f"log_{number}"].to_numpy()), 1e-300)
+                seats = seat(customers, new, np.random.default_rng([number, len(batch)]))
+                mean += (customers - DISCOUNT * seats + new) / (STRENGTH + tokens) / len(totals)
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(mean)], ["key", "p"])
 
-    return counts.mapInArrow(predict, "key long, p double")
+    return predicted.mapInArrow(predict, "key long, p double")
 
 
 def packed(values: np.ndarray) -> bytes:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from boletim.llm import language_model
 from boletim.llm.decontamination import benchmark_hits
 from boletim.llm.language_id import language_of, read_vocabulary, train_language_models
 from boletim.llm.language_model import score_texts
@@ -155,6 +156,15 @@ def test_a_text_is_likelier_than_its_words_shuffled(spark):
     assert rows[35].score > rows[36].score + 3
 
 
+def test_rare_spellings_keep_their_contexts(spark, monkeypatch):
+    pick = random.Random(3)
+    words = sorted({"".join(pick.choices("abcdeé", k=8)) for _ in range(60)})
+    counts = spark.createDataFrame([(k, bytearray(w.encode()), 1) for k, w in enumerate(words)], "key long, word binary, c long")
+    whole = {r.key: r.p for r in language_model.fit_words(counts).collect()}
+    monkeypatch.setattr(language_model, "DEEP_DISHES", 20)
+    assert {r.key: r.p for r in language_model.fit_words(counts).collect()} == pytest.approx(whole)
+
+
 def test_quality_of_held_out_texts(spark):
     good = [". ".join(sentences(ENGLISH, 5, k, 12)) + "." for k in range(30)]
     bad = [" ".join(f"{w}$$$ ###" for w in s.split()) for s in sentences(ENGLISH, 30, 3)]
