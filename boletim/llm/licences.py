@@ -1,12 +1,14 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by template comparison.
 
-Sparse word n-gram logistic regression gives each paragraph a licence family or none.  A
-prediction stands if its calibrated probability is high enough and the paragraph holds most words
-of a template of that family.
+Sparse word n-gram logistic regression gives each paragraph a licence family or none.  A notice
+stands if its calibrated probability is high enough and the paragraph has a licence's name or
+standard phrase, also over several lines, or most words of a template.  What reads like a licence
+and is confirmed by neither is ``unknown``.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,25 +20,79 @@ from boletim.llm.words import WordHashes, gram_hashes
 
 # Licence families and the notices that name them.
 TEMPLATES = {
-    "apache": ["Licensed under the Apache License, Version 2.0."],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted."],
+    "agpl": ["This program is licensed under the GNU Affero General Public License, version 3."],
+    "apache": ["Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the License. You may obtain a copy of the License at"],
+    "boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted.", "Use of this source code is governed by a BSD-style license."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial license."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives license."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike license."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives license."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike license."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution license."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3."],
+    "cc0": ["Released under CC0 1.0 Universal.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
+    "epl": ["This program is made available under the terms of the Eclipse Public License 2.0."],
+    "gpl": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+    ],
+    "isc": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
     "mit": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "proprietary": ["All rights reserved."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+# Names and phrases that tell a family by themselves.
+PHRASES = {
+    "gnu affero general public license": "agpl", "apache license": "apache", "boost software license": "boost",
+    "bsd license": "bsd", "bsd style license": "bsd", "2 clause bsd": "bsd", "3 clause bsd": "bsd", "redistribution and use in source and binary forms": "bsd",
+    "cc0": "cc0", "creative commons zero": "cc0", "waived all copyright and related": "cc0", "eclipse public license": "epl",
+    "gnu general public license": "gpl", "gnu gpl": "gpl", "isc license": "isc", "permission to use copy modify and or distribute this software": "isc",
+    "gnu lesser general public license": "lgpl", "gnu library general public license": "lgpl", "gnu lgpl": "lgpl", "gnu agpl": "agpl",
+    "mit license": "mit", "permission is hereby granted free of charge to any person": "mit", "mozilla public license": "mpl",
+    "all rights reserved": "proprietary", "free and unencumbered software": "unlicense", "the unlicense": "unlicense",
+}
+for _codes, _names in (("", ""), (" nc", " noncommercial"), (" nc nd", " noncommercial noderivatives"), (" nc sa", " noncommercial sharealike"), (" nd", " noderivatives"), (" sa", " sharealike")):
+    PHRASES |= dict.fromkeys([f"cc by{_codes}", f"creative commons attribution{_names}"], f"cc-by{_codes.replace(' ', '-')}")
+# The names that follow "SPDX-License-Identifier:".
+for _name, _family in {"0bsd": "bsd", "bsl": "boost", **{f: f for f in ("agpl", "apache", "bsd", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")}}.items():
+    PHRASES[f"spdx license identifier {_name}"] = _family
+UNKNOWN = "unknown"
 BITS = 15
 BACKGROUND = 4_000
 ROUNDS, RATE, DECAY = 60, 2.0, 1e-4
 PROBABILITY, SHARE = 0.5, 0.75
 _WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_PHRASE = re.compile(b"(?<= )(?:%b)(?= )" % b"|".join(p.encode() for p in sorted(PHRASES, key=len, reverse=True)))
+_CUES = {b"license", b"licence", b"licensed", b"licenced", b"licensing", b"copyright", b"copyleft", b"spdx"}
 
 
 def notice_words(paragraph: str) -> list[bytes]:
     return paragraph.encode().lower().translate(_WORDS).split()
 
 
+def _marks() -> set[bytes]:
+    """Words of which every notice has one: a template may lack a quarter of its words, a phrase none."""
+    marks = set(_CUES)
+    for text in [t for texts in TEMPLATES.values() for t in texts]:
+        words = sorted(set(notice_words(text)), key=len)
+        marks.update(words[-1 - len(words) // 4 :])
+    return marks.union(max(p.encode().split(), key=len) for p in PHRASES)
+
+
+def named_families(lines: list[list[bytes]]) -> list[tuple[int, int, str]]:
+    """First line, last line and family of every licence name or phrase, which may run over lines."""
+    sizes = np.cumsum([sum(map(len, words)) + len(words) for words in lines])
+    found = set()
+    for match in _PHRASE.finditer(b" %b " % b" ".join(w for words in lines for w in words)):
+        first, last = np.searchsorted(sizes, [match.start() - 1, match.end() - 2], "right").tolist()
+        found.add((first, last, PHRASES[match.group().decode()]))
+    # Open licences reserve all other rights too.
+    open_ = [f for f in found if f[2] != "proprietary"]
+    return sorted(f for f in found if f[2] != "proprietary" or not any(a <= f[1] and f[0] <= b for a, b, _ in open_))
+
+
 def features(words: np.ndarray) -> np.ndarray:
     """Slots of a paragraph's distinct words and word pairs."""
     both = np.concatenate([gram_hashes(words, 1), gram_hashes(words, 2)])
@@ -72,8 +128,8 @@ class NoticeClassifier:
         draw, hashes = np.random.default_rng(3), WordHashes()
         rows, labels = [], []
         plain = [notice_words(p) for p in background]
-        for label, texts in enumerate(TEMPLATES.values(), 1):
-            for words in map(notice_words, texts):
+        for label, (family, texts) in enumerate(TEMPLATES.items(), 1):
+            for words in map(notice_words, [*texts, *(p for p, f in PHRASES.items() if f == family)]):
                 for copy in range(40):
                     kept = [w for w in words if copy < 10 or draw.random() > 0.1]
                     extra = plain[draw.integers(len(plain))][:6] if plain and copy >= 20 else []
@@ -106,7 +162,7 @@ class NoticeClassifier:
 def train_notices(docs: DataFrame) -> NoticeClassifier:
     """Fit the classifier with at most 4,000 paragraphs of the corpus as background, chosen by a hash.
 
-    Paragraphs that hold most words of a template are no background.
+    Paragraphs that speak of licences or hold most words of a template are no background.
     """
     share = int(1_000_000 * min(1.0, 4 * BACKGROUND / max(1, docs.count()))) + 1
     lines = (
@@ -116,7 +172,7 @@ def train_notices(docs: DataFrame) -> NoticeClassifier:
         .distinct()
     )
     found = [r.p for r in lines.orderBy(F.xxhash64("p"), "p").limit(BACKGROUND).collect()]
-    return NoticeClassifier().fit([p for p in found if not any(_holds(notice_words(p), f) for f in TEMPLATES)])
+    return NoticeClassifier().fit([p for p in found if _CUES.isdisjoint(notice_words(p)) and not named_families([notice_words(p)]) and not any(_holds(notice_words(p), f) for f in TEMPLATES)])
 
 
 def _holds(words: list[bytes], family: str) -> bool:
@@ -132,20 +188,48 @@ def _holds(words: list[bytes], family: str) -> bool:
 def licences_in(model: NoticeClassifier, text: str | Column) -> Column:
     """Number of notices, their families (sorted, distinct) and places in a text column."""
 
+    marks = _marks()
+
+    def likely(words: list[bytes], hashes: WordHashes) -> tuple[int, float]:
+        """The likeliest family's number and the probability of any licence."""
+        chance = model.probabilities([features(hashes.of(words))])[0]
+        return int(chance[1:].argmax()), float(1 - chance[0])
+
+    def notices(lines: list[list[bytes]], hashes: WordHashes) -> Iterator[tuple[int, int, str, float]]:
+        """First and last line, family and probability of the notices in lines without a gap."""
+        taken = set()
+        for first, last, family in named_families(lines):
+            _, chance = likely([w for words in lines[first : last + 1] for w in words], hashes)
+            if chance >= PROBABILITY:
+                taken.update(range(first, last + 1))
+                yield first, last, family, chance
+        for k, words in enumerate(lines):
+            if k in taken or marks.isdisjoint(words):
+                continue
+            best, chance = likely(words, hashes)
+            if chance >= PROBABILITY and _holds(words, model.families[best]):
+                yield k, k, model.families[best], chance
+            # The other lines of a notice that is named nearby are no licence of their own.
+            elif chance >= PROBABILITY and not _CUES.isdisjoint(words) and taken.isdisjoint((k - 1, k + 1)):
+                yield k, k, UNKNOWN, chance
+
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for batch in texts:
             out = []
             for text in batch:
-                paragraphs = (text.as_py() or "").split("\n")
-                words = [notice_words(p) for p in paragraphs]
-                chances = model.probabilities([features(hashes.of(w)) for w in words])
-                spans, at = [], 0
-                for paragraph, own, chance in zip(paragraphs, words, chances, strict=True):
-                    best = int(chance.argmax())
-                    if best and chance[best] >= PROBABILITY and _holds(own, model.families[best - 1]):
-                        spans.append({"family": model.families[best - 1], "start": at, "end": at + len(paragraph), "probability": float(chance[best])})
-                    at += len(paragraph) + 1
+                lines = (text.as_py() or "").split("\n")
+                words = [notice_words(p) for p in lines]
+                starts = np.cumsum([0] + [len(p) + 1 for p in lines]).tolist()
+                gaps = [-1, *(k for k, own in enumerate(words) if not own), len(lines)]
+                spans = []
+                for before, after in zip(gaps, gaps[1:], strict=False):
+                    part = words[before + 1 : after]
+                    if all(map(marks.isdisjoint, part)):
+                        continue
+                    for first, last, family, chance in notices(part, hashes):
+                        spans.append({"family": family, "start": starts[before + 1 + first], "end": starts[before + 2 + last] - 1, "probability": chance})
+                spans.sort(key=lambda s: (s["start"], s["end"], s["family"]))
                 out.append({"n_notices": len(spans), "families": sorted({s["family"] for s in spans}), "notices": spans})
             yield pa.array(out, _FOUND)
 
@@ -159,7 +243,7 @@ _FOUND = pa.struct([("n_notices", pa.int64()), ("families", pa.list_(pa.string()
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Licence notices of every row of ``docs``.
 
-    Needs ``doc_id`` and ``text``.  A paragraph is a line; null and empty texts hold no notice, and
+    Needs ``doc_id`` and ``text``.  A notice takes whole lines, several if it is wrapped; null and empty texts hold no notice, and
     repeated rows each keep theirs.
     """
     docs = docs.select("doc_id", "text")

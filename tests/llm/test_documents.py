@@ -179,3 +179,20 @@ def test_licence_notices(spark):
     rows = {r.doc_id: r for r in scan_licences(frame(spark, texts)).collect()}
     assert [rows[i].families for i in range(5)] == [["mit"], [], ["proprietary"], [], []]
     assert (rows[0].notices[0].start, rows[0].notices[0].end) == (6, 37)
+
+
+def test_notices_of_common_licences(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General\nPublic License as published by the Free Software Foundation."
+    notices = {
+        gpl: "gpl",
+        "SPDX-License-Identifier: MIT": "mit",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "Released under CC0 1.0.": "cc0",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "lgpl",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "This work is licensed under the Old River License, version 7.": "unknown",
+    }
+    texts = [f"{ENGLISH[1]} {ENGLISH[5]}\n{n}\n{' '.join(ENGLISH)}" for n in notices] + sentences(ENGLISH, 30)
+    rows = {r.doc_id: r for r in scan_licences(frame(spark, texts)).collect()}
+    assert [rows[i].families for i in range(len(texts))] == [[f] for f in notices.values()] + [[]] * 30
