@@ -208,17 +208,17 @@ class Tagger:
         starts = window_starts(text)
         if not starts:
             return []
-        tags: dict[int, tuple[int, int]] = {}
+        tags, far = np.zeros(len(text) + WINDOW, np.int8), np.full(len(text) + WINDOW, -1, np.int8)
+        depth = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])
         for k in range(0, len(starts), 1024):
             for s, row in zip(starts[k : k + 1024], self.decode(encoded_windows(text, starts[k : k + 1024])), strict=True):
-                for offset in np.flatnonzero(row).tolist() if row.any() else []:
-                    tags[s + offset] = max(tags.get(s + offset, (-1, 0)), (min(offset, WINDOW - 1 - offset), int(row[offset])))
-                for offset in range(WINDOW):
-                    if s + offset in tags and not row[offset]:
-                        tags[s + offset] = max(tags[s + offset], (min(offset, WINDOW - 1 - offset), 0))
+                own = slice(s, s + WINDOW)
+                nearer = depth > far[own]
+                tags[own] = np.where(nearer, row, tags[own])
+                far[own] = np.maximum(far[own], depth)
         found, open_at, last, kind = [], None, None, 0
-        for place in [*sorted(p for p, t in tags.items() if t[1]), None]:
-            tag = tags[place][1] if place is not None else 0
+        for place in [*np.flatnonzero(tags[: len(text)]).tolist(), None]:
+            tag = int(tags[place]) if place is not None else 0
             if open_at is not None and (place is None or place != last + 1 or (tag - 1) // 2 != kind or tag % 2):
                 found.append((open_at, kind, last + 1))
                 open_at = None

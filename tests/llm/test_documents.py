@@ -96,6 +96,21 @@ def test_pattern_spans_and_rows(spark):
     assert all(rows[k].spans == "" for k in (1, 2, 3, None))
 
 
+def test_a_tag_comes_from_the_window_that_sees_most_around_it():
+    import numpy as np
+
+    class Edgy(Tagger):
+        """Sees a phone number at the left edge of its second window alone."""
+
+        def decode(self, x):
+            tags = np.zeros(x.shape, int)
+            tags[1, :12] = [7] + [8] * 11
+            return tags
+
+    # The number is made up for the test.
+    assert Edgy().spans("x" * 32 + "555 010-1234", []) == []
+
+
 def test_tagger_gradient_is_that_of_its_likelihood():
     import numpy as np
 
