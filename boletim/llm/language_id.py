@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-TRAINING_ROWS = 8_000
+TRAINING_ROWS, LANGUAGE_ROWS = 8_000, 2_000
 SWEEPS = 3
 LONGEST_PIECE = 8
 WORD_MEMO = 400_000
@@ -118,12 +118,13 @@ def _cut(words: list[bytes]) -> list[str]:
 def train_language_models(docs: DataFrame, vocabulary: list[str], rows: int = TRAINING_ROWS) -> PieceModels:
     """Fit piece probabilities by expectation maximisation over ``text`` and ``lang``.
 
-    Learns from about ``rows`` rows spread over the table by a hash of their text; rows with a
-    null text or lang are left out.
+    Learns from about ``rows`` rows spread over the table by a hash of their text, and from about
+    2,000 rows of each language at least, or all it has; rows with a null text or lang are left out.
     """
     known = docs.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    share = F.greatest(F.lit(rows / max(1, known.count())), F.lit(LANGUAGE_ROWS) / F.col("size"))
+    sample = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.floor(share * 1_000_000) + 1).select("text", "lang")
 
     def part_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

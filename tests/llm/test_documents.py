@@ -145,6 +145,12 @@ def test_languages_of_held_out_texts(spark):
     assert rows[None].lang_pred == "und" and all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_a_rare_language_is_learned(spark):
+    texts = [*sentences(ENGLISH, 400), *sentences(GERMAN, 2)]
+    models = train_language_models(frame(spark, texts, ["en"] * 400 + ["de"] * 2), read_vocabulary(), 20)
+    assert models.languages == ["de", "en"]
+
+
 def test_word_frequencies_and_a_proper_model(spark):
     import math
     from collections import Counter
