@@ -72,8 +72,10 @@ def document_key() -> Column:
     return F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit("text"), "text")).otherwise(F.xxhash64("doc_id"))
 
 
-def write_shards(docs: DataFrame, folder: str, weights: list[float] | None = None) -> DataFrame:
-    """Write documents to ``folder/shard=N`` as Parquet and return the stored rows.
+def write_shards(
+    docs: DataFrame, folder: str, weights: list[float] | None = None, columns: tuple = ("doc_id", "text")
+) -> DataFrame:
+    """Write documents to ``folder/shard=N`` as Parquet and return ``columns`` of the stored rows.
 
     ``docs`` needs ``doc_id`` and ``text``, which are stored as they are; other columns are
     left out.  Rows that repeat a doc_id share a shard; null and empty texts are stored like
@@ -86,16 +88,20 @@ def write_shards(docs: DataFrame, folder: str, weights: list[float] | None = Non
     dealt = docs.select("doc_id", "text", shard.alias("shard"))
     dealt.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
     stored = docs.sparkSession.read.schema(dealt.schema).parquet(folder)
-    return _numbered(stored)
+    return _numbered(stored, columns)
 
 
-def _numbered(stored: DataFrame) -> DataFrame:
-    """Add ``slot``: a row's place in its file after the rows of the shard's earlier files."""
-    rows = stored.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    files = rows.groupBy("shard", "file").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    return rows.join(starts, "file").select("doc_id", "text", "shard", (F.col("start") + F.col("row")).alias("slot"))
+def _numbered(stored: DataFrame, columns: tuple) -> DataFrame:
+    """Add ``slot``: a row's place in its file after the rows of the shard's earlier files.
+
+    The columns are computed before the join, so texts don't move for those that only measure them.
+    """
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    rows = stored.select(*columns, "shard", *[c.alias(name) for name, c in place.items()])
+    files = rows.groupBy("shard", "_file").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
+    return rows.join(starts, "_file").withColumn("slot", F.col("_start") + F.col("_row")).drop("_file", "_start", "_row")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +109,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``grown_shard`` is the shard it would have among nine.
     """
-    stored = write_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), run_folder(spark, "shards"))
     text = F.coalesce("text", F.lit(""))
-    return stored.select(
+    columns = (
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        "shard",
-        "slot",
         shard_of(document_key(), [1.0] * (SHARDS + 1)).alias("grown_shard"),
     )
+    return write_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), run_folder(spark, "shards"), columns=columns)
