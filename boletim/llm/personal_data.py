@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ def _fits(kind: str, text: str) -> bool:
     digits = _digits(text)
     if kind == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(re.fullmatch("0*[0-9]{1,3}", p) and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(re.fullmatch("0*[0-9]{1,3}", p) and int(p[-3:]) <= 255 for p in parts)
     if kind == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
     return 10 <= len(digits) <= 15 if kind == "phone" else True
@@ -225,8 +227,10 @@ class Tagger:
             if open_at is None and place is not None:
                 open_at, kind = place, (tag - 1) // 2
             last = place
-        taken = [(a, b) for a, _, b in base]
-        return [f for f in found if _possible(KINDS[f[1]], text[f[0] : f[2]]) and not any(f[0] < b and a < f[2] for a, b in taken)]
+        starts = [start for start, _, _ in base]
+        reached = [0, *accumulate((end for _, _, end in base), max)]
+        free = (f for f in found if reached[bisect_left(starts, f[2])] <= f[0])
+        return [f for f in free if _possible(KINDS[f[1]], text[f[0] : f[2]])]
 
 
 def _possible(kind: str, text: str) -> bool:

@@ -111,6 +111,47 @@ def test_a_tag_comes_from_the_window_that_sees_most_around_it():
     assert Edgy().spans("x" * 32 + "555 010-1234", []) == []
 
 
+def test_numbers_with_thousands_of_zeros_are_read():
+    text = "at " + "0" * 5000 + "10.0.0.1 and " + "9" * 5000 + ".1.1.1"
+    assert pattern_spans(text) == [(3, 1, 5011)]
+
+
+def test_a_long_list_of_numbers_takes_time_in_proportion():
+    import time
+
+    import numpy as np
+
+    class Eager(Tagger):
+        """Takes every character for the start of a phone number."""
+
+        def decode(self, x):
+            return np.full(x.shape, 7)
+
+    # Phone numbers made up for the test.
+    text = "+55 11 91234-5678\n" * 100_000
+    base = pattern_spans(text)
+    assert len(base) == 100_000
+    began = time.time()
+    assert Eager().spans(text, base) == []
+    assert time.time() - began < 30
+
+
+def test_the_tagger_finds_what_the_patterns_miss(spark):
+    # Phone numbers and texts made up for the test.
+    pick = random.Random(6)
+
+    def number():
+        return f"({pick.randrange(10, 99)}) {pick.randrange(90000, 99999)}-{pick.randrange(1000, 9999)}"
+
+    texts = [f"{' '.join(pick.choices(ENGLISH, k=9))} +55 {number()} {' '.join(pick.choices(ENGLISH, k=9))}" for _ in range(400)]
+    plain = [f"{' '.join(pick.choices(ENGLISH, k=6))} {number()} {' '.join(pick.choices(ENGLISH, k=6))}" for _ in range(40)]
+    rows = {r.doc_id: r for r in find_personal_data(frame(spark, texts + plain)).collect()}
+    found = [rows[k] for k in range(400, 440)]
+    assert all(r.n_phone == 0 for r in found)
+    exact = [f"phone:{t.index('(')}:{t.index('(') + 15}" for t in plain]
+    assert sum(r.spans == e for r, e in zip(found, exact, strict=True)) >= 36
+
+
 def test_tagger_gradient_is_that_of_its_likelihood():
     import numpy as np
 
