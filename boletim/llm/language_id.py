@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 TRAINING_ROWS, LANGUAGE_ROWS = 8_000, 2_000
 SWEEPS = 3
 LONGEST_PIECE = 8
-WORD_MEMO = 400_000
+WORD_MEMO, WORDS_AT_ONCE = 400_000, 10_000
 UNKNOWN = "und"
 _BASE = np.uint64(0x100000001B3)
 # Anything in ASCII but letters parts words.
@@ -176,8 +176,10 @@ def language_of(models: PieceModels, text: str | Column) -> Column:
                     rows.clear()
                     new = list(set().union(*part))
                     table = table if len(new) <= len(table) else np.zeros((len(new), len(models.languages)))
-                for k in range(0, len(new) if models.languages else 0, 20_000):
-                    words = new[k : k + 20_000]
+                # Words of about one length together: the sums take room for the longest one each.
+                new.sort(key=len)
+                for k in range(0, len(new) if models.languages else 0, WORDS_AT_ONCE):
+                    words = new[k : k + WORDS_AT_ONCE]
                     pieces = [_cut([w]) for w in words]
                     logs = models.score([p for cut in pieces for p in cut])
                     firsts = np.cumsum([0] + [len(cut) for cut in pieces[:-1]])

@@ -24,7 +24,7 @@ from boletim.llm.words import WordHashes, gram_hashes, mix, space_words
 SHINGLE = 5
 CHUNKS, CHUNK = 8, 5
 SIGNATURE = CHUNKS * CHUNK
-BLOCK = 2048
+BLOCK, BLOCK_SHINGLES = 2048, 500_000
 
 _FACTORS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 _PROFILE = "n_shingles long, set_key binary, signature binary"
@@ -110,12 +110,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = (
         profiles.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size"))
         .checkpoint()
     )
-    filed = classes.select("id", F.explode(index_keys("signature")).alias("key"))
-    shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = filed.join(shared, "key").checkpoint()
+    filed = classes.select("id", "size", F.explode(index_keys("signature")).alias("key"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES))
+    shared = filed.groupBy("key").agg(F.count("*").alias("n"), blocks.cast("int").alias("blocks")).where("n > 1")
+    members = filed.drop("size").join(shared, "key").checkpoint()
     # Only the texts of documents that meet another are read again; the rest move once.
     wanted = members.select("id").distinct()
     texts = docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").checkpoint()
@@ -136,7 +137,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Then what is still apart in one bucket.  Buckets with the same members count once.
     groups = connected_components(stars)
     labelled = members.join(groups, members.id == groups.node, "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("label")
+        "key", "id", "n", "blocks", F.coalesce("component", "id").alias("label")
     )
     open_buckets = (
         labelled.where("n > 2")
@@ -177,10 +178,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _linked_in_buckets(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between different groups that meet in a bucket, confirmed on the full sets.
 
-    A bucket of many members is cut into blocks and every two blocks meet in a task of
-    their own, so no task holds more than two blocks.
+    A bucket of many members or shingles is cut into blocks and every two blocks meet in a task
+    of their own, so no task holds more than two blocks.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.col("blocks")
     dealt = (
         members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

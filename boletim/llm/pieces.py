@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 MEMO = 200_000
+WORDS_AT_ONCE = 10_000
 _SPACE = "▁"
 
 
@@ -157,8 +158,8 @@ class PieceCodec:
         if len(self.memo) + len(new) > MEMO:
             self.memo.clear()
             new = list(words)
-        for start in range(0, len(new), 50_000):
-            part = new[start : start + 50_000]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start : start + WORDS_AT_ONCE]
             self.memo.update(zip(part, self.encode_words(part), strict=True))
 
     def encode(self, text: str | None) -> list[int]:
