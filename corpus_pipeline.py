@@ -18,6 +18,14 @@ from boletim.llm.personal_data import personal_data_in, train_tagger
 from boletim.llm.pieces import encoded, read_model
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the documents has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text or letters, which have no language.
 
@@ -26,27 +34,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     models = document_models(docs)
     if not models.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    language = language_of(models, "text")
-    return docs.withColumn("_language", language).where(F.col("_language.lang_pred") != UNKNOWN).drop("_language")
+    return docs.where(language_of(models, "text")["lang_pred"] != UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id.
+    """Keep one document of each group of near duplicates.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Rows are told apart by doc_id and text together: of rows that repeat both one stays, and
+    different texts under one doc_id are judged each by itself.
     """
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    # The join finds the rows dealt by doc_id already, so texts move once.
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(gone, "doc_id", "left_anti")
-    return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    row = spare_name(docs, "row")
+    named = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = near_duplicates(named.select(F.col(row).alias("doc_id"), "text"))
+    gone = found.where("not kept").select(F.col("doc_id").alias(row)).distinct()
+    # The join finds the rows dealt by their name already, so texts move once.
+    return named.dropDuplicates([row]).join(gone, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
     hits = benchmark_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("contaminated")
-    hits = hits.select(F.col("doc_id").alias("hit_id"), "text_key").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(hits, same, "left_anti")
+    hits = hits.select(F.struct("doc_id", "text_key").alias("hit")).distinct().alias("hits")
+    this = F.struct("docs.doc_id", F.xxhash64("docs.text").alias("text_key"))
+    return docs.alias("docs").join(hits, this == F.col("hits.hit"), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
