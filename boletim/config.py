@@ -25,6 +25,7 @@ STATE_REPORT_CONSOLE_ROWS = 28
 # Topic names.
 PANEL_TOPIC = "PanelDaily"
 DEATHS_TOPIC = "Deaths_Total"
+STATES_TOPIC = "State_Reports"
 
 
 def state_root(spark: SparkSession) -> str:

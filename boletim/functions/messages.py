@@ -78,14 +78,20 @@ def typed_field(obj: Column, name: str, kind: str) -> Column:
     return F.when(ok, F.try_variant_get(obj, _path(name), kind))
 
 
-def field_type_ok(obj: Column, name: str, kind: str) -> Column:
-    """False when a present, non-null field has another JSON type than ``kind``."""
+def field_type_ok(obj: Column, name: str, kind: str, value="value") -> Column:
+    """False when a present, non-null field has another JSON type than ``kind``.
+
+    An integer too long for 64 bits is parsed as a decimal or double; the payload ``value`` itself
+    then tells whether it was written as an integer.
+    """
     t = json_type(obj, name)
     present = t.isNotNull() & (t != "VOID")
+    number = (t == "DOUBLE") | t.startswith("DECIMAL")
     if kind == "int":
-        good = t == "BIGINT"
+        written = F.get_json_object(_col(value).cast("string"), _path(name))
+        good = F.when(number, F.coalesce(written.rlike("^-?[0-9]+$"), F.lit(False))).otherwise(t == "BIGINT")
     elif kind == "double":
-        good = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
+        good = (t == "BIGINT") | number
     else:
         good = t == "STRING"
     return ~present | good

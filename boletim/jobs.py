@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boletim.config import DEFAULT_REPLACE_DATE, DEFAULT_REPORT_DATE, run_folder
+from boletim.config import DEATHS_TOPIC, DEFAULT_REPLACE_DATE, DEFAULT_REPORT_DATE, STATES_TOPIC, run_folder
 from boletim.operators import approx, checks, curation, growth, isotonic, outbreaks, quality, rankings
 from boletim.operators import releases, rollups, series, smoothing, snapshots
 from boletim.operators.levels import drop_header_rows
@@ -102,15 +102,22 @@ def latest_state_report(spark, data_dir):
 
 
 def state_report_history(spark, data_dir):
-    return reports.state_report_history(panel(spark, data_dir))
+    return maintenance.save_state_report_history(spark, panel(spark, data_dir), f"{run_database(spark)}.state_reports")
 
 
 def deaths_card_message(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
-    return reports.deaths_card_messages(reports.national_cards(panel(spark, data_dir), as_of))
+    messages = reports.deaths_card_messages(reports.national_cards(panel(spark, data_dir), as_of))
+    return publish.publish_messages(messages, DEATHS_TOPIC, folder=run_folder(spark, "deaths-cards"))
+
+
+def publish_missing_deaths_cards(spark, data_dir):
+    missing = reports.missing_deaths_cards(panel(spark, data_dir), topic(spark, data_dir))
+    return publish.publish_messages(missing, DEATHS_TOPIC, folder=run_folder(spark, "missing-cards"))
 
 
 def state_report_messages(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
-    return reports.state_report_messages(panel(spark, data_dir), as_of)
+    messages = reports.state_report_messages(panel(spark, data_dir), as_of)
+    return publish.publish_messages(messages, STATES_TOPIC, folder=run_folder(spark, "state-reports"))
 
 
 def panel_rates(spark, data_dir):
@@ -244,7 +251,7 @@ def purge_header_rows(spark, data_dir):
 
 
 def panel_quality_profile(spark, data_dir):
-    return quality.panel_quality_profile(panel(spark, data_dir))
+    return maintenance.write_profile(panel(spark, data_dir), f"{run_database(spark)}.daily_panel")
 
 
 def validate_panel_schema(spark, data_dir):
@@ -324,11 +331,9 @@ def panel_version_history(spark, data_dir):
 
 
 def replace_report_date(spark, data_dir, dia=DEFAULT_REPLACE_DATE):
-    from boletim.functions.decode import release_stamp
-
-    decoded = panel_rows_from_lines(lines(spark, data_dir), keep=("file_name",))
-    decoded = decoded.withColumn("release", release_stamp("file_name"))
-    return releases.replace_report_date(panel(spark, data_dir), decoded, dia)
+    table = f"{run_database(spark)}.panel_by_date"
+    maintenance.save_by_date(panel(spark, data_dir), table, "data", ["coduf", "codmun"])
+    return maintenance.replace_report_date_partition(spark, table, lines(spark, data_dir), dia).select(*PANEL_COLUMNS)
 
 
 # Topic messages read as a batch.

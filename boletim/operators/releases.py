@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boletim.config import state_root
 from boletim.schema import PANEL_COLUMNS
 
 KEY = ["coduf", "codmun", "data"]
@@ -27,14 +26,11 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     return best.select("row.*")
 
 
-def incremental_release_upsert(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """The table with every place-day carried by ``rows`` replaced by its newest line.
+def merge_winners(table: DataFrame, winners: DataFrame) -> DataFrame:
+    """The table with every place-day of ``winners``, one row each, replaced by that row.
 
-    Table rows of other keys stay unchanged, repeats included.  The winning
-    lines are checkpointed to the session's checkpoint folder, so that they are decoded once.
+    Table rows of other keys stay unchanged, repeats included.
     """
-    state_root(table.sparkSession)
-    winners = newest_per_key(rows).checkpoint()
     keys = winners.select(*KEY)
     kept = table.join(keys, _key_match(table, keys), "left_anti")
     return kept.select(*PANEL_COLUMNS).unionByName(winners.select(*PANEL_COLUMNS))
@@ -89,18 +85,3 @@ def panel_version_history(rows: DataFrame) -> DataFrame:
 def newest_release_on(lines: DataFrame, dia: str) -> str | None:
     """The greatest release stamp among lines dated ``dia``, or None."""
     return lines.where(F.col("data") == F.lit(dia)).agg(F.max("release")).first()[0]
-
-
-def replace_report_date(table: DataFrame, lines: DataFrame, dia: str) -> DataFrame:
-    """The table with the rows of ``dia`` replaced by that day's lines of the newest release.
-
-    ``lines`` are decoded header-free rows with a ``release`` column.  When
-    no line carries ``dia`` the table is returned unchanged.  Rows with a
-    NULL date are not rows of ``dia`` and stay.
-    """
-    newest = newest_release_on(lines, dia)
-    if newest is None:
-        return table.select(*PANEL_COLUMNS)
-    fresh = lines.where((F.col("data") == F.lit(dia)) & (F.col("release") == F.lit(newest)))
-    kept = table.where(~F.col("data").eqNullSafe(F.lit(dia)))
-    return kept.select(*PANEL_COLUMNS).unionByName(fresh.select(*PANEL_COLUMNS))

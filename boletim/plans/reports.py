@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boletim.functions.messages import to_json_value
+from boletim.config import DEATHS_TOPIC
+from boletim.functions.messages import field_type_ok, parse_once, to_json_value, typed_field
 from boletim.functions.rates import incidence, lethality, mortality
 from boletim.operators.levels import drop_header_rows, is_above_municipality, is_national
 from boletim.operators.snapshots import latest_report_date, national_snapshot, region_order
@@ -94,6 +95,23 @@ def deaths_card_messages(cards: DataFrame) -> DataFrame:
     )
 
 
+def missing_deaths_cards(panel: DataFrame, messages: DataFrame) -> DataFrame:
+    """The deaths cards of all report dates that the topic does not hold yet, each once, as messages.
+
+    A card is on the topic if a message has the same four values, whatever its spelling; numbers
+    compare by value and an absent field is NULL.  Once the result is published, a further run gives
+    nothing, and one that stopped half-way can be repeated.
+    """
+    cards = card_columns(panel.where(is_national())).select(*DEATHS_CARD).distinct()
+    sent = messages.where(F.col("topic") == F.lit(DEATHS_TOPIC)).select(parse_once("value").alias("card"))
+    sent = sent.where(F.col("card").isNotNull())
+    for column in DEATHS_CARD:
+        sent = sent.where(field_type_ok(F.col("card"), CARD_LABELS[column], "double"))
+    sent = sent.select(*[typed_field(F.col("card"), CARD_LABELS[c], "double").alias(f"sent_{c}") for c in DEATHS_CARD])
+    same = [F.col(c).cast("double").eqNullSafe(F.col(f"sent_{c}")) for c in DEATHS_CARD]
+    return deaths_card_messages(cards.join(sent.distinct(), same, "left_anti"))
+
+
 def latest_national_cards(panel: DataFrame) -> DataFrame:
     """The national cards on the panel's latest valid date, all levels considered.
 

@@ -2,44 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boletim.sinks.tables import check_name, rewrite_where
 
-def batch_folder_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``folder/batch_id=N``.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PARTS = 16
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB on the executors' disks, not on the heap."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
-    Overwriting the batch's own folder makes a replayed batch (after a
-    failure between the write and the checkpoint commit) idempotent.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def hashed(*keys: str) -> Column:
+    """One of a fixed number of parts, by a hash of the keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("string")
 
-    return write
 
+def merge_rows(rows: DataFrame, table: str, keys: list[str], part: Column) -> None:
+    """Merge rows into a table that holds one row for each key, the one with the greatest ``m``.
+
+    Only the parts that the rows touch are written again, each switched in at once.  Merging the
+    same rows again changes nothing, so a batch that is replayed after a failure does no harm.
+    """
+    greatest = F.max("m").alias("m")
+    new = rows.groupBy(*keys, part.alias("part")).agg(greatest).persist()
+    try:
+        rewrite_where(
+            new.sparkSession, table, new, lambda old: old.unionByName(new).groupBy(*keys, "part").agg(greatest), keys
+        )
+    finally:
+        new.unpersist()
 
-def start_update_stream(
+
+def start_merge_stream(
     stream: DataFrame,
-    folder: str,
+    table: str,
+    keys: list[str],
     checkpoint: str,
+    part: Column | None = None,
     available_now: bool = True,
-    name: str | None = None,
 ) -> StreamingQuery:
-    """Start a stateful stream in update mode whose batches go to ``folder``."""
+    """Start merging a stream of ``keys`` and ``m`` into a catalog table, created when absent.
+
+    The table is partitioned by ``part``, by default a hash of the keys.  A part that new messages
+    rarely touch, such as a month gone by, keeps the cost of a batch independent of history.
+    """
+    part = hashed(*keys) if part is None else part
+    if not stream.sparkSession.catalog.tableExists(check_name(table)):
+        empty = stream.sparkSession.createDataFrame([], stream.select(*keys, "m").schema)
+        empty.withColumn("part", part).write.partitionBy("part").saveAsTable(table)
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_folder_writer(folder))
+        .foreachBatch(lambda batch, _: merge_rows(batch, table, keys, part))
     )
-    if name:
-        writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def start_append_stream(
@@ -64,7 +98,8 @@ def start_append_stream(
         writer = writer.partitionBy(partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def wait(query: StreamingQuery) -> None:
@@ -73,88 +108,3 @@ def wait(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All batch outputs under a folder (empty when no batch was written)."""
-    try:
-        return spark.read.parquet(folder)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids with committed Parquet output under ``folder/batch_id=N``.
-
-    Lists the files with Spark's ``binaryFile`` source, which reads no file
-    contents unless asked, so the cost is a listing.  Uncommitted task output
-    stays in hidden ``_temporary`` folders and is not listed.
-    """
-    try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return []
-        raise
-    if "batch_id" not in files.columns:
-        return []
-    return sorted(r[0] for r in files.select("batch_id").distinct().collect())
-
-
-def snapshot_numbers(spark: SparkSession, folder: str) -> list[int]:
-    """The ``upto`` of every snapshot whose marker was written after it completed."""
-    try:
-        markers = spark.read.schema("upto INT").json(f"{folder}/snapshot_markers")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
-    return sorted(r[0] for r in markers.distinct().collect())
-
-
-def read_state(spark: SparkSession, folder: str, keys: list[str], schema) -> DataFrame:
-    """Greatest state ``m`` per key: the newest snapshot plus the batches after it.
-
-    Update-mode outputs only ever raise a key's ``m``, so the greatest value
-    over the snapshot and the later batches is the current state.  Batch
-    folders up to the snapshot are pruned by their ``batch_id`` value.
-    """
-    snapshots = snapshot_numbers(spark, folder)
-    upto = snapshots[-1] if snapshots else -1
-    parts = []
-    if upto >= 0:
-        parts.append(spark.read.parquet(f"{folder}/compacted/upto={upto}").select(*keys, "m"))
-    batches = read_batches(spark, f"{folder}/out", schema)
-    if "batch_id" in batches.columns:
-        batches = batches.where(F.col("batch_id") > upto)
-    parts.append(batches.select(*keys, "m"))
-    state = parts[0]
-    for part in parts[1:]:
-        state = state.unionByName(part)
-    return state.groupBy(*keys).agg(F.max("m").alias("m"))
-
-
-def compact_state(spark: SparkSession, folder: str, keys: list[str], schema) -> int:
-    """Fold every committed batch into a snapshot ``compacted/upto=N``; returns N.
-
-    The snapshot is written first and its marker after it, so readers only
-    switch to complete snapshots.  Running again with no new batch leaves
-    the snapshot as it is, and a snapshot that also folded later batches is
-    still right, since taking the greatest state twice changes nothing.
-    Folded batch folders and older snapshots can then be removed by a
-    retention job.
-    """
-    done = committed_batches(spark, f"{folder}/out")
-    if not done:
-        return -1
-    upto = done[-1]
-    if upto in snapshot_numbers(spark, folder):
-        return upto
-    read_state(spark, folder, keys, schema).write.mode("overwrite").parquet(
-        f"{folder}/compacted/upto={upto}"
-    )
-    marker = spark.createDataFrame([(upto,)], "upto INT")
-    marker.write.mode("overwrite").json(f"{folder}/snapshot_markers/upto={upto}")
-    return upto

@@ -263,6 +263,7 @@ def test_history_table_partitioned_by_date(spark, small_dir):
     history = maintenance.save_state_report_history(spark, panel, f"{db}.history")
     parts = partition_names(spark, f"{db}.history").count()
     assert parts == history.select("atualizacao").distinct().count()
+    assert "dia" not in history.columns
 
 
 def test_report_jobs_fail_on_a_schema_mismatch(spark, small_dir, tmp_path):
@@ -303,3 +304,156 @@ def test_overwrite_filtered(spark, small_dir):
     read_panel(spark, table_path(small_dir, "daily_panel")).write.saveAsTable(f"{db}.panel")
     kept = overwrite_filtered(spark, f"{db}.panel", F.col("codmun").isNull())
     assert kept.count() > 0 and kept.where(F.col("codmun").isNotNull()).count() == 0
+
+
+def partitioned_panel(spark, data_dir, loads=1):
+    """A main table that holds the panel, appended in several loads."""
+    from boletim.schema import STORED_COLUMNS
+    from boletim.sinks.tables import append_table, create_partitioned_table
+
+    table = f"{fresh_db(spark)}.main"
+    create_partitioned_table(spark, table, STORED_COLUMNS, "coduf")
+    panel = read_panel(spark, table_path(data_dir, "daily_panel")).select(*STORED_COLUMNS)
+    for k in range(loads):
+        append_table(panel.where(F.pmod(F.hash("data"), F.lit(loads)) == k), table)
+    return table
+
+
+def files_by_state(spark, table):
+    rows = spark.table(table).select("coduf", F.col("_metadata.file_path").alias("f")).distinct().collect()
+    out = {}
+    for r in rows:
+        out.setdefault(r.coduf, set()).add(r.f)
+    return out
+
+
+def multiset(df):
+    return Counter(map(tuple, df.collect()))
+
+
+def test_upsert_rewrites_only_the_states_of_the_release(spark, odd_dir):
+    table = partitioned_panel(spark, odd_dir)
+    before, rows = files_by_state(spark, table), multiset(spark.table(table).where("coduf <> 35"))
+    lines = lines_frame(spark, {"x_20200901.csv": ["Sudeste;SP;Novo;35;359999;;;2020-09-01;36;9;8;7;6;5;;;1"]})
+    result = maintenance.upsert_release(spark, table, lines)
+    after = files_by_state(spark, table)
+    assert {k for k in after if after[k] != before.get(k)} == {35}
+    assert result.where("codmun = 359999").count() == 1
+    assert multiset(spark.table(table).where("coduf <> 35")) == rows
+
+
+def test_a_reader_finds_each_state_before_or_after_a_rewrite(spark, odd_dir):
+    import threading
+
+    table = partitioned_panel(spark, odd_dir, loads=2)
+
+    def states():
+        found = spark.table(table).groupBy("coduf").agg(F.count("*"), F.bit_xor(F.xxhash64("*")), F.sum(F.hash("*").cast("long")))
+        return {r[0]: tuple(r) for r in found.collect()}
+
+    versions, seen, done = [states()], [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append(states())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    try:
+        lines = spark.read.parquet(table_path(odd_dir, "panel_lines"))
+        maintenance.dedupe_table(spark, table)
+        versions.append(states())
+        maintenance.purge_header_rows(spark, table)
+        versions.append(states())
+        maintenance.upsert_release(spark, table, lines)
+        versions.append(states())
+    finally:
+        done.set()
+        reader.join()
+    assert len(seen) > 2 and all(a != b for a, b in zip(versions, versions[1:]))
+    allowed = {(state, row) for version in versions for state, row in version.items()}
+    assert all(set(version.items()) <= allowed and len(version) >= len(versions[-1]) - 1 for version in seen)
+
+
+def test_compaction_leaves_few_sorted_files_and_a_second_run_rewrites_none(spark, odd_dir):
+    from boletim.sinks.tables import append_table
+
+    table = partitioned_panel(spark, odd_dir, loads=5)
+    one = spark.table(table).where("coduf = 11").limit(1)
+    rows, before = multiset(spark.table(table)), files_by_state(spark, table)
+    assert max(map(len, before.values())) > 3
+    assert multiset(maintenance.compact_main_table(spark, table)) == rows
+    after = files_by_state(spark, table)
+    for state, files in before.items():
+        assert len(after[state]) < len(files) if len(files) > 3 else after[state] == files
+    maintenance.compact_main_table(spark, table)
+    assert files_by_state(spark, table) == after
+    append_table(one, table)
+    assert multiset(spark.table(table)).total() == rows.total() + 1
+
+
+def test_a_partition_can_lose_all_its_rows_and_gain_new_ones(spark):
+    from boletim.sinks.tables import overwrite_filtered, switch_partitions
+
+    table = f"{fresh_db(spark)}.t"
+    rows = spark.createDataFrame([(1, "é/a b"), (2, "x=1"), (3, None)], "n int, k string")
+    rows.write.partitionBy("k").saveAsTable(table)
+    assert [r.n for r in overwrite_filtered(spark, table, F.col("n") == 2).collect()] == [2]
+    new = spark.createDataFrame([(5, "é/a b"), (6, "new é%")], "n int, k string")
+    switch_partitions(spark, table, new, ["é/a b", "new é%"])
+    assert sorted(map(tuple, spark.table(table).collect())) == [(2, "x=1"), (5, "é/a b"), (6, "new é%")]
+    with pytest.raises(ValueError, match="not to be touched"):
+        switch_partitions(spark, table, new, ["x=1"])
+    assert spark.table(table).count() == 3
+
+
+def test_main_tables_keep_bloom_filters_of_municipality_codes(spark, odd_dir):
+    table = partitioned_panel(spark, odd_dir)
+    assert "'orc.bloom.filter.columns' = 'codmun'" in spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+
+
+def test_the_latest_date_comes_from_the_partitions(spark, small_dir, tmp_path):
+    from boletim.plans.publish import publish_latest_cards
+    from boletim.sinks.tables import switch_partitions
+
+    table = f"{fresh_db(spark)}.by_date"
+    panel = read_panel(spark, table_path(small_dir, "daily_panel"))
+    maintenance.save_by_date(panel, table, "data", ["coduf"])
+    days = sorted(r[0] for r in panel.where("data rlike '^2020'").select("data").distinct().collect())
+    assert maintenance.latest_stored_date(spark, table) == days[-1]
+    switch_partitions(spark, table, spark.table(table).limit(0), [days[-1]])
+    assert maintenance.latest_stored_date(spark, table) == days[-2]
+    targets = PublishTargets(f"{fresh_db(spark)}.cards", str(tmp_path / "cards"), topic_folder=str(tmp_path / "topic"))
+    assert publish_latest_cards(spark, table, targets, console=False).count() >= 1
+    assert (tmp_path / "cards" / days[-2]).exists()
+
+
+def test_missing_cards_are_published_once(spark, tmp_path):
+    from boletim.plans.publish import publish_messages
+    from boletim.plans.reports import missing_deaths_cards
+
+    panel = stored_rows(lines_frame(spark)).select(*PANEL_COLUMNS)
+    # Cards made up for the test: one spelt otherwise, one with a text where a number belongs.
+    sent = [
+        b'{"Mortalidade": 123.40, "Obitos Acumulados":1234.0, "Obitos Novos":4, "Letalidade":2.47, "x":1}',
+        b'{"Obitos Acumulados":"1230","Obitos Novos":2,"Letalidade":2.46,"Mortalidade":123.0}',
+        b'{"Obitos Acumulados":1230',
+        None,
+    ]
+    rows = [(None, bytearray(v) if v else None, "Deaths_Total") for v in sent]
+    topic = spark.createDataFrame(rows, "key binary, value binary, topic string")
+    topic.write.parquet(str(tmp_path / "a"))
+    messages = read_topic_dump(spark, str(tmp_path / "a"))
+    found = publish_messages(missing_deaths_cards(panel, messages), "Deaths_Total", str(tmp_path / "b"))
+    assert sorted(r.value for r in found.collect()) == [
+        '{"Obitos Acumulados":1230,"Obitos Novos":2,"Letalidade":2.46,"Mortalidade":123.0}',
+        '{"Obitos Acumulados":1240,"Obitos Novos":6,"Letalidade":2.47,"Mortalidade":124.0}',
+    ]
+    both = messages.unionByName(read_topic_dump(spark, str(tmp_path / "b")))
+    assert missing_deaths_cards(panel, both).count() == 0
+
+
+def test_writes_count_their_rows(spark, tmp_path):
+    from boletim.plans.publish import counted_write
+
+    assert counted_write(spark.range(7), lambda rows: rows.write.parquet(str(tmp_path / "x"))) == 7

@@ -10,16 +10,9 @@ import pytest
 from boletim.sources.topics import stream_topic_dump
 from boletim.streaming import topic_jobs as tj
 from boletim.streaming.file_ingest import read_loaded_table, start_folder_ingest
-from boletim.streaming.runner import (
-    compact_state,
-    committed_batches,
-    snapshot_numbers,
-    read_batches,
-    read_state,
-    start_update_stream,
-    wait,
-)
-from boletim.streaming.jobs import panel_topic_ingest
+from boletim.sinks.tables import run_database
+from boletim.streaming.jobs import panel_topic_ingest, run_merge_stream
+from boletim.streaming.runner import merge_rows, state_on_disk, wait
 from boletim.sources.extracts import stored_rows
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
 from tests.fixtures import FILES, lines_frame, write_files
@@ -57,12 +50,21 @@ def topic_files(tmp_path, odd_dir):
     return split_topic(f"{odd_dir}/topic_messages.parquet", tmp_path / "topic", 4)
 
 
+def files_by_part(spark, table):
+    from pyspark.sql import functions as F
+
+    found = {}
+    for part, file in spark.table(table).select("part", F.col("_metadata.file_path")).distinct().collect():
+        found.setdefault(part, set()).add(file)
+    return found
+
+
 def test_panel_topic_ingest_resumes(spark, tmp_path, odd_dir, topic_files):
-    root = str(tmp_path / "state")
+    root, table = str(tmp_path / "state"), f"{run_database(spark)}.newest"
     arrive(topic_files, 2)
-    panel_topic_ingest(spark, stream_topic_dump(spark, str(tmp_path / "topic")), root)
+    panel_topic_ingest(spark, stream_topic_dump(spark, str(tmp_path / "topic")), table, root)
     arrive(topic_files, 4)
-    result = panel_topic_ingest(spark, stream_topic_dump(spark, str(tmp_path / "topic")), root)
+    result = panel_topic_ingest(spark, stream_topic_dump(spark, str(tmp_path / "topic")), table, root)
     columns, expected = duckdb_result(odd_dir, sql("topic_panel_stream_ingest"))
     assert columns == result.columns
     assert_same_rows(spark_rows(result), expected, result.columns)
@@ -70,28 +72,39 @@ def test_panel_topic_ingest_resumes(spark, tmp_path, odd_dir, topic_files):
 
 def test_daily_deaths_card_resumes_one_file_per_batch(spark, tmp_path, odd_dir, topic_files):
     arrive(topic_files, 4)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    stream = tj.last_deaths_card_per_day(
+    table, ck = f"{run_database(spark)}.cards", str(tmp_path / "ck")
+    stream = tj.deaths_cards_by_day(
         stream_topic_dump(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
     )
-    wait(start_update_stream(stream, out, ck))
+    run_merge_stream(spark, stream, table, ["dia"], ck)
+    files = files_by_part(spark, table)
     # A second run with the same checkpoint finds nothing new.
-    wait(start_update_stream(stream, out, ck))
-    result = tj.daily_card_table(read_batches(spark, out, stream.schema))
+    result = tj.daily_card_table(run_merge_stream(spark, stream, table, ["dia"], ck))
+    assert files_by_part(spark, table) == files
     columns, expected = duckdb_result(odd_dir, sql("stream_daily_deaths_card"))
     assert columns == result.columns
     assert_same_rows(spark_rows(result), expected, result.columns)
-    assert len(list((tmp_path / "out").glob("batch_id=*"))) == 4
+    assert len([p for p in (tmp_path / "ck" / "commits").iterdir() if p.name.isdigit()]) == 4
 
 
-def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
-    from boletim.streaming.runner import batch_folder_writer
+def test_a_replayed_batch_changes_nothing_and_a_small_one_rewrites_its_parts_only(spark, tmp_path):
+    from pyspark.sql import functions as F
 
-    write = batch_folder_writer(str(tmp_path / "out"))
-    batch = spark.range(3)
-    write(batch, 7)
-    write(batch, 7)
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    table = f"{run_database(spark)}.merged"
+    empty = spark.createDataFrame([], "k int, m struct<n:int>")
+    empty.withColumn("part", F.lit("")).write.partitionBy("part").saveAsTable(table)
+    part = F.pmod("k", F.lit(4)).cast("string")
+    rows = spark.createDataFrame([(k, (n,)) for k in (*range(8), None) for n in (1, 3, 2)], "k int, m struct<n:int>")
+    merge_rows(rows, table, ["k"], part)
+    once = sorted((r.k if r.k is not None else -1, r.m.n) for r in spark.table(table).collect())
+    merge_rows(rows, table, ["k"], part)
+    assert once == sorted((r.k if r.k is not None else -1, r.m.n) for r in spark.table(table).collect())
+    assert once == [(k, 3) for k in range(-1, 8)]
+    before = files_by_part(spark, table)
+    merge_rows(spark.createDataFrame([(5, (9,)), (9, (0,))], "k int, m struct<n:int>"), table, ["k"], part)
+    after = files_by_part(spark, table)
+    assert {p for p in after if after[p] != before[p]} == {"1"}
+    assert {r.k: r.m.n for r in spark.table(table).where("part = '1'").collect()} == {1: 3, 5: 9, 9: 0}
 
 
 def test_folder_ingest_loads_each_file_once_across_restarts(spark, tmp_path):
@@ -112,35 +125,27 @@ def test_folder_ingest_loads_each_file_once_across_restarts(spark, tmp_path):
     assert loaded == expected
 
 
-def test_compacted_state_equals_all_batches(spark, tmp_path, odd_dir, topic_files):
-    from boletim.streaming.jobs import run_state_stream
+def test_counts_of_payloads_resume_without_counting_twice(spark, tmp_path, odd_dir, topic_files):
+    table, ck = f"{run_database(spark)}.copies", str(tmp_path / "ck")
 
-    folder = str(tmp_path / "state")
-    keys = ["coduf", "codmun"]
-
-    def stream():
-        return tj.latest_report_per_place(
-            stream_topic_dump(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
-        )
+    def run():
+        stream = tj.copies_per_payload(stream_topic_dump(spark, str(tmp_path / "topic"), max_files_per_trigger=1))
+        return run_merge_stream(spark, stream, table, ["topic", "resumo"], ck)
 
     arrive(topic_files, 2)
-    run_state_stream(spark, stream(), folder, keys)
-    assert snapshot_numbers(spark, folder) == [1]
+    run()
     arrive(topic_files, 4)
-    state = run_state_stream(spark, stream(), folder, keys)
-    assert snapshot_numbers(spark, folder) == [1, 3]
-    assert committed_batches(spark, f"{folder}/out") == [0, 1, 2, 3]
-    assert compact_state(spark, folder, keys, stream().schema) == 3
-    everything = read_batches(spark, f"{folder}/out", stream().schema)
-    full = tj.compact_latest(everything, keys)
-    result = tj.latest_report_table(state)
-    assert Counter(map(tuple, result.collect())) == Counter(
-        map(tuple, tj.latest_report_table(full).collect())
-    )
-    columns, expected = duckdb_result(odd_dir, sql("stream_latest_report_per_place"))
-    assert_same_rows(spark_rows(result), expected, result.columns)
-    again = tj.latest_report_table(read_state(spark, folder, keys, stream().schema))
-    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, result.collect()))
+    _, expected = duckdb_result(odd_dir, sql("stream_dedup_messages"))
+    assert Counter(r.m.copias for r in run().collect()) == Counter(row[3] for row in expected)
+    state = [p.name for p in (tmp_path / "ck" / "state").rglob("*.zip")]
+    assert state  # snapshots of the on-disk store
+
+
+def test_state_store_setting_is_put_back(spark):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    with state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
 
 
 def test_lateness_bounds_the_repeat_filter(spark, tmp_path, small_dir):
