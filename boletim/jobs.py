@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boletim.config import DEATHS_TOPIC, DEFAULT_REPLACE_DATE, DEFAULT_REPORT_DATE, STATES_TOPIC, run_folder
-from boletim.operators import approx, checks, curation, growth, isotonic, outbreaks, quality, rankings
-from boletim.operators import releases, rollups, series, smoothing, snapshots
+from boletim.operators import allocation, approx, checks, curation, delays, growth, isotonic, outbreaks, phases, quality
+from boletim.operators import rankings, reconciliation, releases, rollups, series, smoothing, snapshots
 from boletim.operators.levels import drop_header_rows
 from boletim.plans import ingest, maintenance, publish, reports
 from boletim.schema import PANEL_COLUMNS, STORED_COLUMNS
@@ -188,6 +188,14 @@ def doubling_time_per_state(spark, data_dir, as_of=DEFAULT_REPORT_DATE):
     return growth.doubling_time_per_state(panel(spark, data_dir), as_of)
 
 
+def epidemic_phases(spark, data_dir):
+    return phases.epidemic_phases(panel(spark, data_dir))
+
+
+def delay_adjusted_lethality(spark, data_dir):
+    return delays.delay_adjusted_lethality(panel(spark, data_dir))
+
+
 # Rollups.
 
 
@@ -207,6 +215,10 @@ def metro_vs_interior(spark, data_dir):
     return rollups.metro_vs_interior(panel(spark, data_dir))
 
 
+def unassigned_case_allocation(spark, data_dir):
+    return allocation.unassigned_case_allocation(panel(spark, data_dir))
+
+
 # Checks.
 
 
@@ -226,6 +238,13 @@ def national_vs_states_check(spark, data_dir):
     return checks.national_vs_states_check(panel(spark, data_dir))
 
 
+def panel_store_reconciliation(spark, data_dir):
+    newest = topic_jobs.newest_panel_rows(topic(spark, data_dir))
+    return reconciliation.panel_store_reconciliation(
+        panel(spark, data_dir), dated_release_rows(lines(spark, data_dir)), newest
+    )
+
+
 def epi_week_consistency_check(spark, data_dir):
     return quality.epi_week_consistency_check(panel(spark, data_dir))
 

@@ -182,3 +182,47 @@ def test_quality_profile_matches_pandas(spark, odd_dir):
             empty, negative, zero = 0, int((present < 0).sum()), int((present == 0).sum())
         expected = (len(pdf), int(s.isna().sum()), empty, negative, zero, int(present.nunique()))
         assert got[c] == expected, c
+
+
+def cost_of(y, a, b):
+    x = np.arange(a, b)
+    line = np.polyval(np.polyfit(x, y[a:b], 1), x)
+    return 1 + ((y[a:b] - line) ** 2).sum()
+
+
+def least_cost(y, a=0):
+    if a == len(y):
+        return 0
+    return min((cost_of(y, a, b) + least_cost(y, b) for b in range(a + 3, len(y) + 1)), default=np.inf)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(0, 500), min_size=0, max_size=12))
+def test_phases_have_the_least_cost(values):
+    from boletim.operators.phases import best_phases
+
+    phases = best_phases(np.array(values, float))
+    if len(values) < 3:
+        assert phases == []
+        return
+    assert [p[0] for p in phases] == [0, *np.cumsum([p[1] for p in phases])[:-1]]
+    assert sum(p[1] for p in phases) == len(values) and min(p[1] for p in phases) >= 3
+    y = np.log1p(np.array(values, float))
+    assert sum(cost_of(y, a, a + n) for a, n, _ in phases) == pytest.approx(least_cost(y), abs=1e-6)
+    a, n, growth = phases[0]
+    assert growth == pytest.approx(np.exp(np.polyfit(np.arange(n), y[:n], 1)[0]))
+
+
+def test_phases_cover_the_whole_weeks_of_each_municipality(spark):
+    from boletim.operators.phases import epidemic_phases
+
+    # Reports from Wednesday 2020-03-04 to Thursday 2020-04-30, doubling every week, made up for the test.
+    import datetime as dt
+
+    days = [dt.date(2020, 3, 4) + dt.timedelta(k) for k in range(58)]
+    rows = [(5, "X", d.isoformat(), 2 ** (k // 7) * 10) for k, d in enumerate(days) if k != 20] * 2
+    rows += [(6, "Y", "2020-03-04", 1), (7, "", "2020-03-04", 1), (5, "X", "no date", 9), (5, "X", "2020-03-12", None)]
+    found = epidemic_phases(spark.createDataFrame(rows, "codmun int, municipio string, data string, casosNovos int")).collect()
+    assert {r.codmun for r in found} == {5}
+    assert found[0].inicio == dt.date(2020, 3, 8) and max(r.fim for r in found) == dt.date(2020, 4, 19)
+    assert sum(r.semanas for r in found) == 7 and found[0].crescimento == pytest.approx(2, rel=0.15)
