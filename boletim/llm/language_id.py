@@ -18,7 +18,6 @@ from sentencepiece import SentencePieceProcessor
 
 TRAINING_ROWS, LANGUAGE_ROWS = 8_000, 2_000
 SWEEPS = 3
-LONGEST_PIECE = 8
 WORD_MEMO, WORDS_AT_ONCE = 400_000, 10_000
 UNKNOWN = "und"
 _BASE = np.uint64(0x100000001B3)
@@ -36,7 +35,7 @@ def read_vocabulary(folder: str | None = None, name: str = "piece_bpe_32k.model"
     """Lower-cased pieces of letters; the folder defaults to the variable ``TOKENIZER_DIR``."""
     pieces = SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     found = {pieces.id_to_piece(k).strip("▁").lower() for k in range(pieces.get_piece_size())}
-    return sorted(p for p in found if p.isalpha() and len(p) <= LONGEST_PIECE)
+    return sorted(p for p in found if p.isalpha())
 
 
 class PieceModels:
@@ -47,6 +46,7 @@ class PieceModels:
         keys = np.array([_hash(p) for p in pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.longest = max(map(len, pieces), default=1)
 
     def _spans(self, words: list[str]):
         """Piece number of every substring, for each length and position; -1 for none."""
@@ -56,7 +56,7 @@ class PieceModels:
         left = np.repeat(ends, sizes) - np.arange(len(points))
         rolled = np.zeros(len(points), np.uint64)
         spans = []
-        for size in range(1, LONGEST_PIECE + 1):
+        for size in range(1, self.longest + 1):
             n = len(points) - size + 1
             if n <= 0:
                 break

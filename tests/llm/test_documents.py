@@ -186,6 +186,25 @@ def test_languages_of_held_out_texts(spark):
     assert rows[None].lang_pred == "und" and all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_a_word_scores_the_sum_over_all_segmentations():
+    import numpy as np
+
+    from boletim.llm.language_id import PieceModels
+
+    pieces = ["a", "ab", "abcabcabcabc", "b", "bc", "bca", "c", "ca"]
+    weights = np.random.default_rng(1).random((len(pieces), 2))
+    table = dict(zip(pieces, weights, strict=True))
+
+    def total(word):
+        if not word:
+            return np.ones(2)
+        cuts = [table[word[:k]] * total(word[k:]) for k in range(1, len(word) + 1) if word[:k] in table]
+        return sum(cuts, np.zeros(2))
+
+    words = ["a", "abc", "abcabc", "abcabcabcabca", "ccab"]
+    assert np.allclose(np.exp(PieceModels(["x", "y"], pieces, weights).score(words)), [total(w) for w in words])
+
+
 def test_a_rare_language_is_learned(spark):
     texts = [*sentences(ENGLISH, 400), *sentences(GERMAN, 2)]
     models = train_language_models(frame(spark, texts, ["en"] * 400 + ["de"] * 2), read_vocabulary(), 20)
