@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.llm.housekeeping import tidy
 from boletim.llm.words import WordHashes, gram_hashes
 
 WINDOW, GRAM = 10, 5
@@ -66,6 +67,7 @@ def _arrow_grams() -> pa.DataType:
 def document_grams(seen: np.ndarray, short: list[int]):
     """Word counts and those fingerprints of documents that the filter of item grams lets through."""
 
+    @tidy
     def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for batch in texts:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from boletim.llm.housekeeping import tidy
+
 TRAINING_ROWS, LANGUAGE_ROWS = 8_000, 2_000
 SWEEPS = 3
 WORD_MEMO, WORDS_AT_ONCE = 400_000, 10_000
@@ -164,6 +166,7 @@ def language_of(models: PieceModels, text: str | Column) -> Column:
     hold no letter get ``und`` and 0.
     """
 
+    @tidy
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rows: dict[bytes, int] = {}
         table = np.zeros((WORD_MEMO, len(models.languages)))

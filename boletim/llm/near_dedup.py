@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.llm.components import connected_components
+from boletim.llm.housekeeping import drop_old_shuffles, tidy
 from boletim.llm.words import WordHashes, gram_hashes, mix, space_words
 
 SHINGLE = 5
@@ -45,6 +46,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype("<u4")
 
 
+@tidy
 def shingle_profile(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Size, identity and signature of each text's shingle set."""
     hashes = WordHashes()
@@ -63,6 +65,7 @@ def shingle_profile(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         )
 
 
+@tidy
 def are_near(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Whether two texts share at least three quarters of their shingles."""
     hashes = WordHashes()
@@ -120,6 +123,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Only the texts of documents that meet another are read again; the rest move once.
     wanted = members.select("id").distinct()
     texts = docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").checkpoint()
+    drop_old_shuffles(docs.sparkSession)
 
     # First every member against one centre of its bucket: the text that meets most others,
     # which in a group of edited copies is the one nearest to their origin.  Large groups join
@@ -133,6 +137,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     stars = _confirmed(to_centre, texts).checkpoint()
+    drop_old_shuffles(docs.sparkSession)
 
     # Then what is still apart in one bucket.  Buckets with the same members count once.
     groups = connected_components(stars)
@@ -154,6 +159,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("key")
     )
     links = stars.unionByName(_linked_in_buckets(labelled.join(open_buckets, "key"), texts)).checkpoint()
+    drop_old_shuffles(docs.sparkSession)
     groups = connected_components(links)
     belongs = classes.join(groups, classes.id == groups.node, "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id")

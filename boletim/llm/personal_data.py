@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.llm.housekeeping import tidy
+
 KINDS = ("email", "ip", "card", "phone")
 TAGS = 1 + 2 * len(KINDS)
 WINDOW, STRIDE = 64, 32
@@ -287,6 +289,7 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
 def personal_data_in(tagger: Tagger | None, text: str | Column, mask: bool = False) -> Column:
     """Personal data of a text column, or with ``mask`` the texts with each span as ``[KIND]``."""
 
+    @tidy
     def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             out = []

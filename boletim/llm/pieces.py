@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from boletim.llm.housekeeping import tidy
+
 MEMO = 200_000
 WORDS_AT_ONCE = 10_000
 _SPACE = "▁"
@@ -191,6 +193,7 @@ def encoded(model: bytes, as_ids: bool = False):
     array of ids.  Null counts as the empty text, which has no ids.
     """
 
+    @tidy
     def digests(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)
         for batch in texts:
