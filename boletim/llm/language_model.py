@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.llm.housekeeping import drop_old_shuffles, tidy
 from boletim.llm.language_id import remainder
 from boletim.llm.words import WordHashes, mix, space_words
 
@@ -343,8 +344,10 @@ def score_in_context(texts: DataFrame, counts: DataFrame, common: np.ndarray) ->
         return pa.table({"group": pa.array(np.full(len(keys), table["group"][0].as_py())), "key": keys, "n": sent})
 
     sent = dealt.groupBy("group").applyInArrow(send, "group long, key long, n long").checkpoint()
+    drop_old_shuffles(texts.sparkSession)
     customers = sent.groupBy("key").agg(F.sum("n").alias("c"))
-    single = fit_words(counts.select("key", "word").join(customers, "key").checkpoint())
+    single = fit_words(counts.select("key", "word").join(customers, "key").checkpoint()).checkpoint()
+    drop_old_shuffles(texts.sparkSession)
 
     def score(table: pa.Table, single: pa.Table) -> pa.Table:
         found, keys, row = read(table)
@@ -369,6 +372,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``train``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
     """
     counts = count_words(docs.select("text", "train")).checkpoint()
+    drop_old_shuffles(docs.sparkSession)
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
     # The most frequent words, at most 100,000, go to every task; all others are joined.
     top = counts.orderBy(F.desc("c"), "key").limit(FREQUENT).toArrow()
@@ -377,6 +381,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scale = np.log10(tokens + distinct + 1)
     base = np.log10(known + 1) - scale
 
+    @tidy
     def read(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for batch in texts:
