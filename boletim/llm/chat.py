@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUDGET, HISTORY = 1024, 128
-CHARS_PER_TOKEN, TURN_TOKENS = 4, 4
+CHARS_PER_TOKEN = 4
 _END = "</turn>"
 
 
@@ -31,29 +31,36 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.  Null roles and
     texts are empty, rows of one turn follow by role and text, and rows without a conv_id form
-    one conversation.  Turns start a new window every half ``budget`` of tokens, and a turn is
-    never cut, so only one longer than half the budget can make a window exceed it.  Returns ``conv_id``,
+    one conversation.  A turn is never cut: a window spans the turns that begin within a stretch of
+    tokens short enough to leave room for the conversation's longest turn, its system turn and the
+    history, which goes first where room is short.  So only a turn that exceeds ``budget`` together
+    with the system turn makes a window exceed it, at four characters a token.  Returns ``conv_id``,
     ``window``, ``text`` and ``loss``, an array of ``start`` and ``end`` in code points of ``text``.
     """
     conversation = Window.partitionBy("conv_id")
     ordered = conversation.orderBy("turn", "role", "text")
     later = conversation.orderBy("window").rangeBetween(1, Window.unboundedFollowing)
-    tokens = F.ceil(F.length("text") / CHARS_PER_TOKEN) + TURN_TOKENS
+    role, body = escape(F.col("role")), escape(F.col("text"))
+    marks = len("<turn >") + len(_END)
+    tokens = F.ceil((F.length(F.replace(role, F.lit(">"), F.lit("\\g"))) + F.length(body) + marks) / CHARS_PER_TOKEN)
+    leads = (F.col("place") == 1) & (F.col("role") == "system")
     placed = (
         turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("place", F.row_number().over(ordered))
-        .withColumn("start", F.sum(tokens).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - tokens)
-        .withColumn("window", F.floor(F.col("start") / (budget // 2)))
+        .withColumn("tokens", tokens)
+        .withColumn("start", F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
+        .withColumn("system", F.coalesce(F.max(F.when(leads, F.col("tokens"))).over(conversation), F.lit(0)))
+        .withColumn("room", F.lit(budget) - F.col("system") - F.max("tokens").over(conversation))
+        .withColumn("history", F.when(F.col("room") > history, history).otherwise(0))
+        .withColumn("window", F.floor(F.col("start") / F.greatest(F.col("room") - F.col("history"), F.lit(1))))
         .withColumn("next_window", F.min("window").over(later))
         .withColumn("next_start", F.min("start").over(later))
     )
-    leads = (F.col("place") == 1) & (F.col("role") == "system")
-    repeats = F.col("next_window").isNotNull() & (F.col("next_start") - F.col("start") <= history) & ~leads
+    repeats = F.col("next_window").isNotNull() & (F.col("next_start") - F.col("start") <= F.col("history")) & ~leads
     own = F.struct("window", F.lit(False).alias("past"))
     again = F.struct(F.col("next_window").alias("window"), F.lit(True).alias("past"))
     shown = placed.withColumn("at", F.explode(F.when(repeats, F.array(own, again)).otherwise(F.array(own))))
     past = F.col("at.past")
-    role, body = escape(F.col("role")), escape(F.col("text"))
     head = F.concat(F.when(past, "<past ").otherwise("<turn "), F.replace(role, F.lit(">"), F.lit("\\g")), F.lit(">"))
     system = F.when(leads, F.concat(F.lit("<past system>"), body, F.lit(_END)))
     pieces = shown.select(

@@ -39,3 +39,23 @@ def test_turns_survive_formatting(spark):
         assert row.n_turns == len(own)
         assert row.turns_sha256 == digest("".join(f"{r}\n{t}\n" for _, r, t in own))
         assert row.loss_sha256 == digest("".join(t for _, r, t in own if r == "assistant"))
+
+
+def test_windows_keep_to_their_budget(spark):
+    import random
+
+    # Chat turns made up for the test; conversation 9 has turns that alone exceed the budget.
+    pick = random.Random(8)
+    turns = []
+    for c in range(10):
+        longest = 3000 if c == 9 else 120 * (c + 1)
+        turns += [(c, 0, "system", "Be kind. <" * pick.randrange(1, 12))] if c % 2 else []
+        turns += [(c, k, ("user", "assistant")[k % 2], "word <\\> " * pick.randrange(longest // 9)) for k in range(1, 40)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = format_conversations(frame, 1024, 128).collect()
+    over = [w for w in windows if len(w.text) > 4 * 1024]
+    assert {w.conv_id for w in over} <= {9}
+    assert all(w.text.count("<turn ") == 1 and "<past user>" not in w.text for w in over)
+    assert any("<past user>" in w.text or "<past assistant>" in w.text for w in windows if w.conv_id == 2)
+    shown = [len(w.text) / 4096 for w in windows if w.conv_id < 3]
+    assert sum(shown) / len(shown) > 0.5
