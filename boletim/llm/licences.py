@@ -1,168 +1,239 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by template comparison.
 
-Sparse word n-gram logistic regression gives each paragraph a licence family or none.  A notice
-stands if its calibrated probability is high enough and the paragraph has a licence's name or
-standard phrase, also over several lines, or most words of a template.  What reads like a licence
-and is confirmed by neither is ``unknown``.
+Sparse word n-gram logistic regression judges every paragraph: no notice, a notice of one of the
+families, or a notice of an unknown licence.  It learns from whole notices and also from sentences that
+only mention a licence.  The family it predicts stands if the paragraph holds the family's name or most
+of its standard text, and is ``unknown`` otherwise.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.llm.housekeeping import tidy
 from boletim.llm.words import WordHashes, gram_hashes
 
-# Licence families and the notices that name them.
-TEMPLATES = {
-    "agpl": ["This program is licensed under the GNU Affero General Public License, version 3."],
-    "apache": ["Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "boost": ["Distributed under the Boost Software License, Version 1.0."],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted.", "Use of this source code is governed by a BSD-style license."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial license."],
-    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives license."],
-    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike license."],
-    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives license."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike license."],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution license."],
-    "cc0": ["Released under CC0 1.0 Universal.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
-    "epl": ["This program is made available under the terms of the Eclipse Public License 2.0."],
-    "gpl": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+# Licence families and the names that notices give them.
+NAMES = {
+    "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3", "AGPL-3.0"],
+    "apache": ["Apache License, Version 2.0", "Apache License", "Apache Software License", "Apache 2.0", "Apache-2.0 license"],
+    "boost": ["Boost Software License", "Boost Software License, Version 1.0", "BSL-1.0"],
+    "bsd": ["BSD License", "BSD-style license", "3-Clause BSD License", "2-Clause BSD License", "BSD-3-Clause", "BSD-2-Clause", "0BSD"],
+    "cc0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero"],
+    "epl": ["Eclipse Public License", "Eclipse Public License 2.0", "EPL-2.0"],
+    "gpl": ["GNU General Public License", "GNU General Public License, version 3", "GNU GPL", "GPL", "GPLv2", "GPLv3", "GPL-3.0", "GPL version 2"],
+    "isc": ["ISC License", "ISC"],
+    "lgpl": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 2.1", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv3", "LGPL-2.1"],
+    "mit": ["MIT License", "MIT Licence", "MIT"],
+    "mpl": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL 2.0"],
+    "proprietary": [],
+    "unlicense": ["Unlicense"],
+}
+for _codes, _names in (("", ""), ("-NC", "-NonCommercial"), ("-NC-ND", "-NonCommercial-NoDerivatives"), ("-NC-SA", "-NonCommercial-ShareAlike"), ("-ND", "-NoDerivatives"), ("-SA", "-ShareAlike")):
+    NAMES[f"cc-by{_codes.lower()}"] = [f"CC BY{_codes}", f"CC BY{_codes} 4.0", f"Creative Commons Attribution{_names}", f"Creative Commons Attribution{_names} 4.0 International License"]
+# Standard texts that need not name their licence.
+TEXTS = {
+    "apache": [
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an as is basis.",
     ],
-    "isc": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
-    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
-    "mit": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
+    "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the software without restriction."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License. If a copy of the MPL was not distributed with this file, you can obtain one."],
     "proprietary": ["All rights reserved."],
     "unlicense": ["This is free and unencumbered software released into the public domain."],
+    # Terms that stand in many licences and name none.
+    "unknown": [
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the software.",
+        "The software is provided as is, without warranty of any kind, express or implied, including the warranties of merchantability and fitness for a particular purpose.",
+        "Without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software.",
+    ],
 }
-# Names and phrases that tell a family by themselves.
-PHRASES = {
-    "gnu affero general public license": "agpl", "apache license": "apache", "boost software license": "boost",
-    "bsd license": "bsd", "bsd style license": "bsd", "2 clause bsd": "bsd", "3 clause bsd": "bsd", "redistribution and use in source and binary forms": "bsd",
-    "cc0": "cc0", "creative commons zero": "cc0", "waived all copyright and related": "cc0", "eclipse public license": "epl",
-    "gnu general public license": "gpl", "gnu gpl": "gpl", "isc license": "isc", "permission to use copy modify and or distribute this software": "isc",
-    "gnu lesser general public license": "lgpl", "gnu library general public license": "lgpl", "gnu lgpl": "lgpl", "gnu agpl": "agpl",
-    "mit license": "mit", "permission is hereby granted free of charge to any person": "mit", "mozilla public license": "mpl",
-    "all rights reserved": "proprietary", "free and unencumbered software": "unlicense", "the unlicense": "unlicense",
-}
-for _codes, _names in (("", ""), (" nc", " noncommercial"), (" nc nd", " noncommercial noderivatives"), (" nc sa", " noncommercial sharealike"), (" nd", " noderivatives"), (" sa", " sharealike")):
-    PHRASES |= dict.fromkeys([f"cc by{_codes}", f"creative commons attribution{_names}"], f"cc-by{_codes.replace(' ', '-')}")
-# The names that follow "SPDX-License-Identifier:".
-for _name, _family in {"0bsd": "bsd", "bsl": "boost", **{f: f for f in ("agpl", "apache", "bsd", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")}}.items():
-    PHRASES[f"spdx license identifier {_name}"] = _family
+# Wordings that put a work under a licence, for training.
+GRANTS = [
+    "{}", "{}.", "Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Released under {}.", "License: {}", "SPDX-License-Identifier: {}",
+    "This work is licensed under the {}.", "This work is licensed under a {}.", "This program is licensed under the {}.", "Distributed under the {}.",
+    "Distributed under the terms of the {}.", "This project is available under the {}, see the file LICENSE.", "The code is released under the terms of the {}.",
+    "Use of this source code is governed by a {}.", "This file is subject to the terms of the {}.", "This program is made available under the terms of the {}.",
+    "This library is free software under the {}.", "All content of this site is published under {} unless noted otherwise.", "You may use and share this text under the {}.",
+    "The accompanying materials are made available under the {}.", "The data are provided under {}.", "Copyright 2020 the authors. {}.",
+    "Licensed under either the {} or the {}.", "Dual-licensed under {} and {}.", "You can copy, change and pass on this tool under the conditions of the {}.",
+    "The photos are licensed {} by their owners.", "These sources are free software, licensed under the terms of the {}.", "This package is open source under the {}.",
+]
+# Sentences that speak of licences and grant nothing, for training.
+MENTIONS = [
+    "Our article compares the {} with the {}.", "She wrote her thesis about the {}.", "The {} is older than the {}.", "Many companies avoid the {} for legal reasons.",
+    "What is the difference between the {} and the {}?", "He gave a talk on the history of the {}.", "The office of the {} is closed on Monday.",
+    "Most developers prefer the {} to the {}.", "The court had to decide what the {} means.", "I never understood the {}.", "They asked a lawyer about the {} last week.",
+    "Is the {} compatible with the {}?", "The exam had a question on the {}.", "A survey counts how many projects use the {}.", "The book explains the {} in simple words.",
+    "In those years the {} was still new and few people knew it.", "The team left the {} behind and chose another one.", "Critics of the {} say that it is too long.",
+    "This chapter looks at the {} and at the {}.", "The students read the {} aloud in class.", "We discussed whether the {} would be a good choice.", "The author of the {} lives in a small town.",
+    "Her driving licence expired in May.", "The bar lost its licence to sell beer.", "The licence fee rises again this year.", "He is a licensed doctor in two states.",
+    "Copyright law differs from country to country.", "The police checked his licence and let him go.", "A fishing license costs ten dollars at the office.", "The rights of workers were the subject of the meeting.",
+    "The table by the window was reserved for all of us.", "The museum has the copyright to the picture.", "They sold the license for the game to a larger company.", "You need a permit or a license to work here.",
+    "The shop was licensed under the old law.", "Copyright was the topic of the day.", "The club works under the rules of the public.", "With.", "Mit.",
+]
 UNKNOWN = "unknown"
-BITS = 15
-BACKGROUND = 4_000
-ROUNDS, RATE, DECAY = 60, 2.0, 1e-4
+CLASSES = ["", UNKNOWN, *sorted(NAMES)]
+BITS = 16
+BACKGROUND, SHORT = 4_000, 2_000
+ROUNDS, RATE, DECAY = 50, 0.08, 1e-3
 PROBABILITY, SHARE = 0.5, 0.75
 _WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_PHRASE = re.compile(b"(?<= )(?:%b)(?= )" % b"|".join(p.encode() for p in sorted(PHRASES, key=len, reverse=True)))
-_CUES = {b"license", b"licence", b"licensed", b"licenced", b"licensing", b"copyright", b"copyleft", b"spdx"}
+_CUES = {b"license", b"licence", b"licensed", b"licenced", b"licensing", b"copyright", b"copyleft", b"spdx", b"reserved"}
+_BREAK = re.compile(r"\n|[.!?] +(?=[^\W\d_a-z])")
 
 
 def notice_words(paragraph: str) -> list[bytes]:
     return paragraph.encode().lower().translate(_WORDS).split()
 
 
-def _marks() -> set[bytes]:
-    """Words of which every notice has one: a template may lack a quarter of its words, a phrase none."""
-    marks = set(_CUES)
-    for text in [t for texts in TEMPLATES.values() for t in texts]:
-        words = sorted(set(notice_words(text)), key=len)
-        marks.update(words[-1 - len(words) // 4 :])
-    return marks.union(max(p.encode().split(), key=len) for p in PHRASES)
+def paragraphs(text: str) -> list[tuple[int, int]]:
+    """Start and end of every sentence or line, whichever is shorter."""
+    cuts = [(m.start() + (m.group() != "\n"), m.end()) for m in _BREAK.finditer(text)]
+    return list(zip([0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(text)], strict=True))
 
 
-def named_families(lines: list[list[bytes]]) -> list[tuple[int, int, str]]:
-    """First line, last line and family of every licence name or phrase, which may run over lines."""
-    sizes = np.cumsum([sum(map(len, words)) + len(words) for words in lines])
-    found = set()
-    for match in _PHRASE.finditer(b" %b " % b" ".join(w for words in lines for w in words)):
-        first, last = np.searchsorted(sizes, [match.start() - 1, match.end() - 2], "right").tolist()
-        found.add((first, last, PHRASES[match.group().decode()]))
-    # Open licences reserve all other rights too.
-    open_ = [f for f in found if f[2] != "proprietary"]
-    return sorted(f for f in found if f[2] != "proprietary" or not any(a <= f[1] and f[0] <= b for a, b, _ in open_))
+def features(paragraphs: list[list[bytes]], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the words and word pairs of all paragraphs, and their number in each.
+
+    Pairs with the paragraph's edges count too: they tell a bare name from a name in a sentence.
+    """
+    edge = [b""]
+    flat = hashes.of([*chain.from_iterable(chain(edge, p) for p in paragraphs), b""])
+    slots = np.stack([gram_hashes(flat[:-1], 1), gram_hashes(flat, 2)], axis=1) >> np.uint64(64 - BITS)
+    return slots.ravel().astype(np.int64), np.array([2 * len(p) + 2 for p in paragraphs])
 
 
-def features(words: np.ndarray) -> np.ndarray:
-    """Slots of a paragraph's distinct words and word pairs."""
-    both = np.concatenate([gram_hashes(words, 1), gram_hashes(words, 2)])
-    return np.unique((both >> np.uint64(64 - BITS)).astype(np.int64))
+@cache
+def _names() -> tuple[re.Pattern, dict[bytes, str]]:
+    families = {b" ".join(notice_words(n)): family for family, names in NAMES.items() for n in names}
+    longest = sorted(families, key=len, reverse=True)
+    return re.compile(b"(?<= )(?:%b)(?= )" % b"|".join(longest)), families
+
+
+def confirmed(words: list[bytes]) -> set[str]:
+    """Families whose name, or most of whose standard text, is in the words.
+
+    ``unknown`` is among them if the words speak of a licence or hold terms common to many.
+    """
+    pattern, families = _names()
+    own, line = set(words), b" %b " % b" ".join(words)
+    found = {families[name] for name in pattern.findall(line)}
+    if not _CUES.isdisjoint(own):
+        found.add(UNKNOWN)
+    for family, texts in TEXTS.items():
+        for wanted in map(notice_words, texts):
+            if b" %b " % b" ".join(wanted) in line or len(wanted) > 3 and len(own.intersection(wanted)) >= SHARE * len(set(wanted)):
+                found.add(family)
+    return found
+
+
+def lessons(plain: list[list[bytes]], draw: np.random.Generator) -> list[tuple[list[bytes], int, int]]:
+    """Words, class and wording of every training paragraph.
+
+    Notices come in every wording under every name; those of unknown licences bear invented names.
+    Standard texts come whole and in the pieces that line breaks leave of them.  Paragraphs of a
+    few words, known and new, teach that a word by itself is no sign of a licence.
+    """
+    out = []
+    known = [(n, CLASSES.index(family)) for family, names in NAMES.items() for n in names]
+    vocabulary = np.array(sorted({w.decode() for p in plain for w in p if w.isalpha()} or {"plain", "sample", "words"}))
+    for wording, grant in enumerate(GRANTS):
+        for name, label in known:
+            other, second = known[draw.integers(len(known))]
+            # A bare word of three letters can mean anything.
+            if wording > 1 or len(name) > 3:
+                words = notice_words(grant.format(name, other))
+                out += [(words, k, wording) for k in ([label, second] if grant.count("{}") > 1 else [label])]
+        for kind in ("License", "Public License", "License, version 7", "Software License 1.0", "Community Licence", "Source License 3") * 4:
+            name = f"{draw.bytes(4).hex()} {draw.choice(vocabulary)} {kind}"
+            if wording > 1:  # A bare name may just as well be a heading about it.
+                out.append((notice_words(grant.format(name, name)), 1, wording))
+    for wording, mention in enumerate(MENTIONS):
+        pairs = [(n, known[draw.integers(len(known))][0]) for n, _ in known] if "{}" in mention else [()] * 20
+        out += [(notice_words(mention.format(*pair)), 0, wording) for pair in pairs]
+    for family, texts in TEXTS.items():
+        for words in map(notice_words, texts):
+            for size in {len(words), min(len(words), 12), min(len(words), 9)}:
+                for k in range(len(words) - size + 1):
+                    out += [(words[k : k + size], CLASSES.index(family), k)] * (6 if size == len(words) else 1)
+    new = [([draw.bytes(8) for _ in range(draw.integers(1, 16))], 0, k) for k in range(SHORT)]
+    short = [(notice_words(" ".join(draw.choice(vocabulary, draw.integers(1, 4)))), 0, k) for k in range(2 * SHORT)]
+    bare = {tuple(words) for words, label, _ in out if label}
+    alone = [([w], 0, k) for k, w in enumerate(sorted({w for words, _, _ in out for w in words})) if (w,) not in bare]
+    return out + new + short + 2 * alone + [(p, 0, k) for k, p in enumerate(plain)]
 
 
 class NoticeClassifier:
-    """Softmax regression over hashed word n-grams; class 0 is no licence."""
+    """Softmax regression over hashed words and word pairs."""
 
     def __init__(self):
-        self.families = list(TEMPLATES)
-        self.weights = np.zeros((1 << BITS, 1 + len(TEMPLATES)))
-        self.bias = np.zeros(1 + len(TEMPLATES))
+        self.weights = np.zeros((1 << BITS, len(CLASSES)), np.float32)
         self.heat = 1.0
 
-    def scores(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Mean weight over each row's features, scaled by the root of their number."""
-        sizes = np.array([len(r) for r in rows])
-        sums = np.zeros((len(rows), len(self.bias)))
-        full = np.flatnonzero(sizes)
-        if len(full):
-            starts = np.cumsum(sizes[full]) - sizes[full]
-            sums[full] = np.add.reduceat(self.weights[np.concatenate([rows[k] for k in full])], starts) / np.sqrt(sizes[full])[:, None]
-        return sums + self.bias
-
-    def probabilities(self, rows: list[np.ndarray]) -> np.ndarray:
-        s = self.scores(rows) / self.heat
-        e = np.exp(s - s.max(axis=1, keepdims=True))
-        return e / e.sum(axis=1, keepdims=True)
+    def scores(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Summed weights of each paragraph's slots over the root of their number."""
+        return np.add.reduceat(self.weights[slots], np.cumsum(sizes) - sizes) / np.sqrt(sizes)[:, None]
+
+    def probabilities(self, paragraphs: list[list[bytes]], hashes: WordHashes) -> np.ndarray:
+        return _softmax(self.scores(*features(paragraphs, hashes)) / self.heat)
+
+    def learn(self, slots: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
+        """Adam on the log-loss; paragraphs without a notice weigh as much as all others together."""
+        self.weights[:] = 0
+        used, at = np.unique(slots, return_inverse=True)
+        owner, root = np.repeat(np.arange(len(sizes)), sizes), np.sqrt(sizes)[:, None]
+        truth = np.eye(len(CLASSES))[labels]
+        share = 1 / np.maximum(1, truth.sum(axis=0))
+        share[0] *= len(CLASSES) - 1
+        share = (truth @ share)[:, None] / share.dot(truth.sum(axis=0))
+        own = np.zeros((len(used), len(CLASSES)))
+        mean, spread = np.zeros_like(own), np.zeros_like(own)
+        for step in range(1, ROUNDS + 1):
+            miss = (truth - _softmax(self.scores(slots, sizes))) * share / root
+            slope = np.stack([np.bincount(at, miss[owner, k], len(used)) for k in range(len(CLASSES))], axis=1) - DECAY / len(used) * own
+            mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
+            own += RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-7)
+            self.weights[used] = own
 
     def fit(self, background: list[str]) -> NoticeClassifier:
-        """Learn from the templates, whole and with words left out or added, against other paragraphs."""
-        draw, hashes = np.random.default_rng(3), WordHashes()
-        rows, labels = [], []
-        plain = [notice_words(p) for p in background]
-        for label, (family, texts) in enumerate(TEMPLATES.items(), 1):
-            for words in map(notice_words, [*texts, *(p for p, f in PHRASES.items() if f == family)]):
-                for copy in range(40):
-                    kept = [w for w in words if copy < 10 or draw.random() > 0.1]
-                    extra = plain[draw.integers(len(plain))][:6] if plain and copy >= 20 else []
-                    rows.append(features(hashes.of([*kept, *extra])))
-                    labels.append(label)
-        rows += [features(hashes.of(w)) for w in plain]
-        truth = np.eye(len(self.bias))[labels + [0] * len(plain)]
-        share = truth @ (1 / np.maximum(1, truth.sum(axis=0)))
-        flat, sizes = np.concatenate(rows), np.array([len(r) for r in rows])
-        owner = np.repeat(np.arange(len(rows)), sizes)
-        test = np.arange(len(rows)) % 5 == 0
-        for _ in range(ROUNDS):
-            miss = (truth - self.probabilities(rows)) * share[:, None] * ~test[:, None]
-            scaled = miss / np.sqrt(np.maximum(1, sizes))[:, None]
-            for k in range(len(self.bias)):
-                self.weights[:, k] += 20 * RATE * np.bincount(flat, scaled[owner, k], 1 << BITS)
-            self.weights *= 1 - DECAY
-            self.bias += RATE * miss.sum(axis=0)
-        # The temperature under which the held-out fifth is likeliest calibrates the probabilities.
-        s = self.scores(rows)[test]
-        fits = {}
-        for heat in (0.25, 0.5, 1.0, 2.0, 4.0):
-            z = s / heat
-            z = z - z.max(axis=1, keepdims=True)
-            fits[heat] = float(((z - np.log(np.exp(z).sum(axis=1, keepdims=True))) * truth[test]).sum())
-        self.heat = max(fits, key=fits.get)
+        """Learn notices and mentions against other paragraphs.
+
+        A first round without a fifth of the wordings finds the temperature under which those are
+        likeliest, which calibrates the probabilities; the second learns from all.
+        """
+        words, labels, wordings = zip(*lessons([w for p in background if (w := notice_words(p))], np.random.default_rng(3)), strict=True)
+        slots, sizes = features(words, WordHashes())
+        labels, test = np.array(labels), np.array(wordings) % 5 == 4
+        held_out = np.repeat(test, sizes)
+        self.learn(slots[~held_out], sizes[~test], labels[~test])
+        scores = self.scores(slots[held_out], sizes[test])
+        self.heat = max((0.25, 0.5, 0.7, 1.0, 1.4, 2.0, 4.0), key=lambda heat: np.log(_softmax(scores / heat)[np.arange(len(scores)), labels[test]] + 1e-12).sum())
+        self.learn(slots, sizes, labels)
         return self
 
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    e = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
 def train_notices(docs: DataFrame) -> NoticeClassifier:
     """Fit the classifier with at most 4,000 paragraphs of the corpus as background, chosen by a hash.
 
-    Paragraphs that speak of licences or hold most words of a template are no background.
+    Paragraphs that speak of licences or hold most of a standard text are no background.
     """
     share = int(1_000_000 * min(1.0, 4 * BACKGROUND / max(1, docs.count()))) + 1
     lines = (
@@ -172,66 +243,74 @@ def train_notices(docs: DataFrame) -> NoticeClassifier:
         .distinct()
     )
     found = [r.p for r in lines.orderBy(F.xxhash64("p"), "p").limit(BACKGROUND).collect()]
-    return NoticeClassifier().fit([p for p in found if _CUES.isdisjoint(notice_words(p)) and not named_families([notice_words(p)]) and not any(_holds(notice_words(p), f) for f in TEMPLATES)])
+    parts = [p[a:b] for p in found for a, b in paragraphs(p)[:1]]
+    return NoticeClassifier().fit([p for p in parts if _CUES.isdisjoint(words := notice_words(p)) and not any(f in TEXTS for f in confirmed(words))])
 
 
-def _holds(words: list[bytes], family: str) -> bool:
-    """Whether the words hold most of a template; one of up to three words has to stand as it is."""
-    own, line = set(words), b" %b " % b" ".join(words)
-    for wanted in map(notice_words, TEMPLATES[family]):
-        common = len(own.intersection(wanted))
-        if b" %b " % b" ".join(wanted) in line or len(wanted) > 3 and common >= SHARE * len(set(wanted)):
-            return True
-    return False
+def predicted_families(model: NoticeClassifier, words: list[bytes], hashes: WordHashes) -> tuple[set[str], float]:
+    """Confirmed families of a notice and its probability of being one.
+
+    The likeliest family's names are taken out and the rest is judged again, so that a notice can
+    offer several licences.
+    """
+    pattern, families = _names()
+    found: set[str] = set()
+    first = None
+    while True:
+        p = model.probabilities([words], hashes)[0]
+        first = 1 - float(p[0]) if first is None else first
+        family = CLASSES[2 + int(p[2:].argmax())]
+        if 1 - p[0] < PROBABILITY or family in found or family not in confirmed(words):
+            return found, first
+        found.add(family)
+        words = pattern.sub(lambda m, f=family: b"" if families[m.group()] == f else m.group(), b" %b " % b" ".join(words)).split()
+
+
+def notices(model: NoticeClassifier, text: str, hashes: WordHashes) -> list[dict]:
+    """Families, places and probabilities of the notices in a text.
+
+    A notice that runs on over line ends is judged as a whole.  What reads like a part of a licence next
+    to a named notice belongs to that notice.
+    """
+    spans = [(a, b, words) for a, b in paragraphs(text) if (words := notice_words(text[a:b]))]
+    if not spans:
+        return []
+    chances = 1 - model.probabilities([words for _, _, words in spans], hashes)[:, 0]
+    joined: list[dict] = []
+    for k in np.flatnonzero(chances >= PROBABILITY).tolist():
+        start, end, words = spans[k]
+        before = joined[-1] if joined and joined[-1]["last"] == k - 1 else None
+        if before and text[before["end"] - 1] not in ".!?" and text[before["end"] : start].strip(" \t\r") == "\n":
+            before |= {"end": end, "last": k, "words": before["words"] + words}
+        else:
+            joined.append({"start": start, "end": end, "first": k, "last": k, "words": words})
+    found: list[dict] = []
+    weak = {UNKNOWN, "proprietary"}
+    for notice in joined:
+        families, chance = predicted_families(model, notice["words"], hashes)
+        if chance < PROBABILITY:
+            continue
+        # Open licences reserve all other rights too.
+        notice |= {"families": families - {"proprietary"} or families or {UNKNOWN}, "probability": chance}
+        before = found[-1] if found and found[-1]["last"] == notice["first"] - 1 else None
+        if before and (notice["families"] <= weak or notice["families"] == before["families"]):
+            before |= {k: notice[k] for k in ("end", "last")}
+        elif before and before["families"] <= weak:
+            found[-1] = notice | {"start": before["start"]}
+        elif notice["families"] != {UNKNOWN} or UNKNOWN in confirmed(notice["words"]):
+            found.append(notice)
+    return [{"family": f} | {k: r[k] for k in ("start", "end", "probability")} for r in found for f in sorted(r["families"])]
 
 
 def licences_in(model: NoticeClassifier, text: str | Column) -> Column:
     """Number of notices, their families (sorted, distinct) and places in a text column."""
 
-    marks = _marks()
-
-    def likely(words: list[bytes], hashes: WordHashes) -> tuple[int, float]:
-        """The likeliest family's number and the probability of any licence."""
-        chance = model.probabilities([features(hashes.of(words))])[0]
-        return int(chance[1:].argmax()), float(1 - chance[0])
-
-    def notices(lines: list[list[bytes]], hashes: WordHashes) -> Iterator[tuple[int, int, str, float]]:
-        """First and last line, family and probability of the notices in lines without a gap."""
-        taken = set()
-        for first, last, family in named_families(lines):
-            _, chance = likely([w for words in lines[first : last + 1] for w in words], hashes)
-            if chance >= PROBABILITY:
-                taken.update(range(first, last + 1))
-                yield first, last, family, chance
-        for k, words in enumerate(lines):
-            if k in taken or marks.isdisjoint(words):
-                continue
-            best, chance = likely(words, hashes)
-            if chance >= PROBABILITY and _holds(words, model.families[best]):
-                yield k, k, model.families[best], chance
-            # The other lines of a notice that is named nearby are no licence of their own.
-            elif chance >= PROBABILITY and not _CUES.isdisjoint(words) and taken.isdisjoint((k - 1, k + 1)):
-                yield k, k, UNKNOWN, chance
-
+    @tidy
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for batch in texts:
-            out = []
-            for text in batch:
-                lines = (text.as_py() or "").split("\n")
-                words = [notice_words(p) for p in lines]
-                starts = np.cumsum([0] + [len(p) + 1 for p in lines]).tolist()
-                gaps = [-1, *(k for k, own in enumerate(words) if not own), len(lines)]
-                spans = []
-                for before, after in zip(gaps, gaps[1:], strict=False):
-                    part = words[before + 1 : after]
-                    if all(map(marks.isdisjoint, part)):
-                        continue
-                    for first, last, family, chance in notices(part, hashes):
-                        spans.append({"family": family, "start": starts[before + 1 + first], "end": starts[before + 2 + last] - 1, "probability": chance})
-                spans.sort(key=lambda s: (s["start"], s["end"], s["family"]))
-                out.append({"n_notices": len(spans), "families": sorted({s["family"] for s in spans}), "notices": spans})
-            yield pa.array(out, _FOUND)
+            found = [notices(model, text.as_py() or "", hashes) for text in batch]
+            yield pa.array([{"n_notices": len(f), "families": sorted({n["family"] for n in f}), "notices": f} for f in found], _FOUND)
 
     return F.arrow_udf(scan, "n_notices long, families array<string>, notices array<struct<family:string,start:long,end:long,probability:double>>")(text)
 
@@ -243,8 +322,8 @@ _FOUND = pa.struct([("n_notices", pa.int64()), ("families", pa.list_(pa.string()
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Licence notices of every row of ``docs``.
 
-    Needs ``doc_id`` and ``text``.  A notice takes whole lines, several if it is wrapped; null and empty texts hold no notice, and
-    repeated rows each keep theirs.
+    Needs ``doc_id`` and ``text``.  A notice takes whole sentences or lines, several if it is wrapped; one that
+    names several licences has an entry for each.  Null and empty texts hold no notice, and repeated rows each keep theirs.
     """
     docs = docs.select("doc_id", "text")
     return docs.select("doc_id", licences_in(train_notices(docs), "text").alias("l")).select("doc_id", "l.*")

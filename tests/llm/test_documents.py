@@ -277,3 +277,30 @@ def test_notices_of_common_licences(spark):
     texts = [f"{ENGLISH[1]} {ENGLISH[5]}\n{n}\n{' '.join(ENGLISH)}" for n in notices] + sentences(ENGLISH, 30)
     rows = {r.doc_id: r for r in scan_licences(frame(spark, texts)).collect()}
     assert [rows[i].families for i in range(len(texts))] == [[f] for f in notices.values()] + [[]] * 30
+
+
+def test_licences_in_wordings_it_was_not_taught(spark):
+    # Made-up sentences: the first ones put a work under a licence, the others only speak of licences.
+    notices = {
+        "The sources of this tool are free to use under the terms of the GNU GPL.": ["gpl"],
+        "Unless stated otherwise, the content of this page is licensed under CC BY-SA 4.0.": ["cc-by-sa"],
+        "This module is distributed under the ISC License.": ["isc"],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["apache", "mit"],
+        "GPLv3": ["gpl"],
+        "Everything here is made available under the Mozilla Public License 2.0.": ["mpl"],
+        "This firmware is released under the Green Hill Public License.": ["unknown"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files, to deal\nin the software without restriction.": ["mit"],
+    }
+    mentions = [
+        "She failed the exam of the MIT license office in Boston", "Our blog compares the Apache License with the MIT License.", "The MIT License is popular because it is short.",
+        "We moved away from the BSD License after a long debate.", "Lawyers argue about the GNU General Public License.", "My brother lost his driving licence in June.",
+        "A friend of mine teaches at MIT.", "Copyright holders met in Paris.", "",
+    ]
+    texts = [*notices, *mentions, *sentences(ENGLISH, 30), None]
+    rows = {r.doc_id: r for r in scan_licences(frame(spark, texts)).collect()}
+    assert [rows[i].families for i in range(len(notices))] == list(notices.values())
+    assert [t for i, t in enumerate(texts) if i >= len(notices) and t and rows[i].families] == []
+
+
+def test_licences_of_no_documents(spark):
+    assert scan_licences(frame(spark, ["a"]).where("false")).collect() == []
