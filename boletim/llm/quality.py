@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.llm.housekeeping import tidy
 from boletim.llm.language_id import remainder
 
-TRAINING_ROWS = 6_000
+TRAINING_ROWS, PIECES, PIECE = 6_000, 10_000, 100
 STEPS, RATE = 150, 0.1
 THRESHOLD = 0.3
 _OWN = 9
@@ -116,25 +117,33 @@ class LineField:
 def train_quality(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fit the field on at most 6,000 labelled documents, chosen by a hash.
 
-    Joins ``doc_id`` and ``text`` with ``doc_id`` and ``quality``; null texts and labels are left out.
+    They are cut into pieces of up to 100 lines, of which at most 10,000 teach, chosen in the same way; so
+    texts of every length take part and the lines that reach the driver are bounded.  Joins ``doc_id`` and ``text``
+    with ``doc_id`` and ``quality``; null texts, null labels and documents with both labels are left out.
     """
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("other"))
+    chosen = known.where("quality = other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).select("doc_id", "quality")
 
+    @tidy
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [line_features(t)[0].astype("<f4").tobytes() for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["quality"], pa.array(rows, pa.binary())], ["quality", "features"])
-
-    # A text of more than 2,000 lines teaches nothing new per line and is left out of training.
-    short = docs.where("text is not null and size(split(text, '\\n')) <= 2000").select("doc_id", "text")
-    rows = short.join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(measure, "quality int, features binary").collect()
+            for key, quality, text in zip(*(batch[c].to_pylist() for c in ("key", "quality", "text")), strict=True):
+                lines = line_features(text)[0].astype("<f4")
+                cuts = range(0, len(lines), PIECE)
+                yield pa.RecordBatch.from_pylist([{"key": key, "piece": k, "quality": quality, "features": lines[k : k + PIECE].tobytes()} for k in cuts], _PIECES)
+
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    pieces = texts.select(F.xxhash64("doc_id").alias("key"), "quality", "text").mapInArrow(measure, "key long, piece long, quality int, features binary")
+    rows = pieces.orderBy(F.xxhash64("key", "piece"), "key", "piece").limit(PIECES).select("quality", "features").collect()
     if not rows:
         return LineField()
     features = [np.frombuffer(r.features, "<f4").reshape(-1, N_FEATURES).astype(np.float64) for r in rows]
     return LineField().fit(features, np.array([r.quality for r in rows]))
 
 
+_PIECES = pa.schema([("key", pa.int64()), ("piece", pa.int64()), ("quality", pa.int32()), ("features", pa.binary())])
+
+
 def quality_of(field: LineField, text: str | Column) -> Column:
     """Quality of a text column, from 0 to 1."""
 

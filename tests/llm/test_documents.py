@@ -255,6 +255,16 @@ def test_quality_of_held_out_texts(spark):
     assert rows[0].q > 0.7 and rows[1].q < 0.3 and all(0 <= r.q <= 1 for r in rows)
 
 
+def test_quality_learned_from_long_texts_alone(spark):
+    good = "\n".join(f"{s}." for s in sentences(ENGLISH, 3000, 2, 12))
+    bad = "\n".join(" ".join(f"{w}$$$ ###" for w in s.split()) for s in sentences(ENGLISH, 3000, 3, 12))
+    # The third document has both labels and teaches nothing.
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0), (2, 1), (None, 1), (3, None)], "doc_id long, quality int")
+    docs = frame(spark, [good, bad, good])
+    rows = docs.select("doc_id", quality_of(train_quality(docs, labels), "text").alias("q")).where("doc_id is not null").orderBy("doc_id").collect()
+    assert rows[0].q > 0.8 and rows[1].q < 0.2
+
+
 def test_licence_notices(spark):
     texts = ["intro\nReleased under the MIT License.\nend", "\n".join(sentences(ENGLISH, 9)), "All rights reserved.", "", "all the rights of a reserved man in the old wood"]
     rows = {r.doc_id: r for r in scan_licences(frame(spark, texts)).collect()}
