@@ -289,8 +289,9 @@ def test_notices_of_common_licences(spark):
     assert [rows[i].families for i in range(len(texts))] == [[f] for f in notices.values()] + [[]] * 30
 
 
-def test_licences_in_wordings_it_was_not_taught(spark):
-    # Made-up sentences: the first ones put a work under a licence, the others only speak of licences.
+def test_licences_granted_and_only_mentioned(spark):
+    # Made-up sentences, some close to wordings used in training: the first ones put a work under a
+    # licence, the others only speak of licences.
     notices = {
         "The sources of this tool are free to use under the terms of the GNU GPL.": ["gpl"],
         "Unless stated otherwise, the content of this page is licensed under CC BY-SA 4.0.": ["cc-by-sa"],
