@@ -43,10 +43,17 @@ def purge_header_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def dedupe_table(spark: SparkSession, table: str) -> DataFrame:
-    """Leave one of each repeated row, in the partitions that repeat any; a second run changes nothing."""
+    """Leave one of each repeated row, in the partitions that repeat any; a second run changes nothing.
+
+    Partitions with repeats are found by the rows' hashes.  Different rows of equal hash only cause a
+    rewrite that changes nothing, since the rewrite compares whole rows.  It deals them out once, by
+    ranges of place and day, so that equal rows meet where they are written.
+    """
     rows = spark.table(check_name(table))
-    repeated = rows.groupBy(*rows.columns).count().where("count > 1")
-    return rewrite_where(spark, table, repeated, lambda part: part.distinct(), FILE_ORDER)
+    keys = describe_table(spark, table).get("partition_columns") or []
+    repeated = rows.groupBy(*keys, F.xxhash64(*rows.columns).alias("_hash")).count().where("count > 1")
+    order = [*keys, *FILE_ORDER]
+    return rewrite_where(spark, table, repeated, lambda part: part.repartitionByRange(*order).distinct().sortWithinPartitions(*order))
 
 
 def compact_main_table(spark: SparkSession, table: str) -> DataFrame:

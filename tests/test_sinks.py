@@ -457,3 +457,34 @@ def test_writes_count_their_rows(spark, tmp_path):
     from boletim.plans.publish import counted_write
 
     assert counted_write(spark.range(7), lambda rows: rows.write.parquet(str(tmp_path / "x"))) == 7
+
+
+@pytest.mark.parametrize("job", ["dedupe"])
+def test_a_rewrite_shuffles_its_rows_once(spark, odd_dir, job, monkeypatch):
+    from boletim.sinks import tables
+
+    table, plans, switch = partitioned_panel(spark, odd_dir), [], tables.switch_partitions
+
+    def recorded(session, name, rows, touched):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        switch(session, name, rows, touched)
+
+    monkeypatch.setattr(tables, "switch_partitions", recorded)
+    if job == "dedupe":
+        rows = spark.table(table).distinct().count()
+        assert maintenance.dedupe_table(spark, table).count() == rows
+    else:
+        maintenance.upsert_release(spark, table, spark.read.parquet(table_path(odd_dir, "panel_lines")))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_repeats_are_found_without_shuffling_whole_rows(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def recorded(session, name, changed, *_):
+        plans.append(changed._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(maintenance, "rewrite_where", recorded)
+    maintenance.dedupe_table(spark, partitioned_panel(spark, odd_dir))
+    (exchange,) = [line for line in plans[0].splitlines() if "Exchange" in line]
+    assert "coduf" in exchange and "municipio" not in exchange
