@@ -61,3 +61,9 @@ def test_latest_date_join_broadcasts_one_row(spark, small_dir):
 def test_upsert_joins_on_keys_without_a_broadcast_hint(spark, odd_dir):
     plan = plan_text(jobs.incremental_release_upsert(spark, odd_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_allocation_deals_state_days_to_more_tasks_than_cores(spark, small_dir):
+    panel = jobs.panel(spark, small_dir)
+    plan = plan_text(jobs.unassigned_case_allocation(spark, small_dir))
+    assert f"{8 * panel.rdd.getNumPartitions()}), REPARTITION_BY_NUM" in plan
