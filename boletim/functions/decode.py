@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boletim.schema import INT_COLUMNS, PANEL_COLUMNS
 
 NULL_TEXT = "\\N"
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+INT_TEXT = r"^[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def _col(c) -> Column:
@@ -40,10 +40,10 @@ def string_field(text: Column) -> Column:
 def int_field(text: Column) -> Column:
     """An int field: the integer part of a plain decimal, within 32 bits.
 
-    ``regexp_extract`` gives '' when the text is not a plain decimal, and
-    ``try_cast`` turns '' and out-of-range digits into NULL.
+    A match alone costs a fraction of extracting its group.  ``try_cast`` turns
+    out-of-range digits into NULL.
     """
-    return F.regexp_extract(text, INT_TEXT, 1).try_cast("int")
+    return F.when(text.rlike(INT_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def decode_fields(fields: Column) -> list[Column]:

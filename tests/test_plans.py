@@ -67,3 +67,7 @@ def test_allocation_deals_state_days_to_more_tasks_than_cores(spark, small_dir):
     panel = jobs.panel(spark, small_dir)
     plan = plan_text(jobs.unassigned_case_allocation(spark, small_dir))
     assert f"{8 * panel.rdd.getNumPartitions()}), REPARTITION_BY_NUM" in plan
+
+
+def test_int_fields_are_matched_without_extracting_groups(spark, small_dir):
+    assert "regexp_extract(" not in plan_text(stored_rows(jobs.lines(spark, small_dir)))
