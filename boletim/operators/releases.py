@@ -11,11 +11,6 @@ KEY = ["coduf", "codmun", "data"]
 VERSION_COUNTS = ["casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos"]
 
 
-def _key_match(left: DataFrame, right: DataFrame):
-    """Join condition on the place-day key with NULL equal to NULL."""
-    return [left[k].eqNullSafe(right[k]) for k in KEY]
-
-
 def newest_per_key(rows: DataFrame) -> DataFrame:
     """The newest line per place-day: latest release, then file name, then line number.
 
@@ -29,11 +24,13 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
 def merge_winners(table: DataFrame, winners: DataFrame) -> DataFrame:
     """The table with every place-day of ``winners``, one row each, replaced by that row.
 
-    Table rows of other keys stay unchanged, repeats included.
+    Table rows of other keys stay unchanged, repeats included.  Rows are dealt out once, by ranges of
+    the key, and leave sorted by it, ready to be written in partitions by state code.
     """
-    keys = winners.select(*KEY)
-    kept = table.join(keys, _key_match(table, keys), "left_anti")
-    return kept.select(*PANEL_COLUMNS).unionByName(winners.select(*PANEL_COLUMNS))
+    old, new = table.select(*PANEL_COLUMNS, F.lit(False).alias("_new")), winners.select(*PANEL_COLUMNS, F.lit(True).alias("_new"))
+    rows = old.unionByName(new).repartitionByRange(*KEY)
+    rows = rows.withColumn("_replaced", F.max("_new").over(Window.partitionBy(*KEY)))
+    return rows.where("_new or not _replaced").select(*PANEL_COLUMNS).sortWithinPartitions(*KEY)
 
 
 def release_revision_diff(rows: DataFrame) -> DataFrame:

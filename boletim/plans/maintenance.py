@@ -81,7 +81,7 @@ def upsert_release(spark: SparkSession, table: str, lines: DataFrame) -> DataFra
     """
     state_root(spark)
     winners = newest_per_key(dated_release_rows(lines)).checkpoint()
-    return rewrite_where(spark, table, winners, lambda rows: merge_winners(rows, winners), FILE_ORDER)
+    return rewrite_where(spark, table, winners, lambda rows: merge_winners(rows, winners))
 
 
 def save_by_date(rows: DataFrame, table: str, date: str, cluster_by: list[str]) -> DataFrame:

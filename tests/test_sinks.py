@@ -459,7 +459,7 @@ def test_writes_count_their_rows(spark, tmp_path):
     assert counted_write(spark.range(7), lambda rows: rows.write.parquet(str(tmp_path / "x"))) == 7
 
 
-@pytest.mark.parametrize("job", ["dedupe"])
+@pytest.mark.parametrize("job", ["dedupe", "upsert"])
 def test_a_rewrite_shuffles_its_rows_once(spark, odd_dir, job, monkeypatch):
     from boletim.sinks import tables
 
