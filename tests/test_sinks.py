@@ -459,32 +459,40 @@ def test_writes_count_their_rows(spark, tmp_path):
     assert counted_write(spark.range(7), lambda rows: rows.write.parquet(str(tmp_path / "x"))) == 7
 
 
+def table_loaded_twice(spark):
+    """A main table that holds every row of the fixture files twice."""
+    table = f"{fresh_db(spark)}.main"
+    ingest_panel_files(spark, lines_frame(spark), table)
+    append_panel_lines(spark, lines_frame(spark), table)
+    return table
+
+
 @pytest.mark.parametrize("job", ["dedupe", "upsert"])
-def test_a_rewrite_shuffles_its_rows_once(spark, odd_dir, job, monkeypatch):
+def test_a_rewrite_shuffles_its_rows_once(spark, job, monkeypatch):
     from boletim.sinks import tables
 
-    table, plans, switch = partitioned_panel(spark, odd_dir), [], tables.switch_partitions
+    table, plans, switch = table_loaded_twice(spark), [], tables.switch_partitions
 
     def recorded(session, name, rows, touched):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         switch(session, name, rows, touched)
 
     monkeypatch.setattr(tables, "switch_partitions", recorded)
+    rows = multiset(spark.table(table).distinct())
     if job == "dedupe":
-        rows = spark.table(table).distinct().count()
-        assert maintenance.dedupe_table(spark, table).count() == rows
+        assert multiset(maintenance.dedupe_table(spark, table)) == rows
     else:
-        maintenance.upsert_release(spark, table, spark.read.parquet(table_path(odd_dir, "panel_lines")))
+        assert multiset(maintenance.upsert_release(spark, table, lines_frame(spark))) == rows
     assert [plan.count("Exchange") for plan in plans] == [1]
 
 
-def test_repeats_are_found_without_shuffling_whole_rows(spark, odd_dir, monkeypatch):
+def test_repeats_are_found_without_shuffling_whole_rows(spark, monkeypatch):
     plans = []
 
     def recorded(session, name, changed, *_):
         plans.append(changed._jdf.queryExecution().executedPlan().toString())
 
     monkeypatch.setattr(maintenance, "rewrite_where", recorded)
-    maintenance.dedupe_table(spark, partitioned_panel(spark, odd_dir))
+    maintenance.dedupe_table(spark, table_loaded_twice(spark))
     (exchange,) = [line for line in plans[0].splitlines() if "Exchange" in line]
     assert "coduf" in exchange and "municipio" not in exchange
