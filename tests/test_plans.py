@@ -7,10 +7,12 @@ import pytest
 
 from boletim import jobs
 from boletim.plans.ingest import quarantine_bad_lines
+from boletim.operators.allocation import unassigned_case_allocation
 from boletim.operators.rankings import municipality_incidence_top
 from boletim.operators.snapshots import national_snapshot
 from boletim.sources.extracts import stored_rows
 from boletim.sources.panel import table_path
+from tests.fixtures import lines_frame
 
 
 def plan_text(df) -> str:
@@ -63,11 +65,11 @@ def test_upsert_joins_on_keys_without_a_broadcast_hint(spark, odd_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_allocation_deals_state_days_to_more_tasks_than_cores(spark, small_dir):
-    panel = jobs.panel(spark, small_dir)
-    plan = plan_text(jobs.unassigned_case_allocation(spark, small_dir))
+def test_allocation_deals_state_days_to_more_tasks_than_cores(spark):
+    panel = stored_rows(lines_frame(spark))
+    plan = plan_text(unassigned_case_allocation(panel))
     assert f"{8 * panel.rdd.getNumPartitions()}), REPARTITION_BY_NUM" in plan
 
 
-def test_int_fields_are_matched_without_extracting_groups(spark, small_dir):
-    assert "regexp_extract(" not in plan_text(stored_rows(jobs.lines(spark, small_dir)))
+def test_int_fields_are_matched_without_extracting_groups(spark):
+    assert "regexp_extract(" not in plan_text(stored_rows(lines_frame(spark)))
