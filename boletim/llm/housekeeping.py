@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import functools
 import gc
+import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -34,7 +35,10 @@ def drop_old_shuffles(spark: SparkSession) -> None:
     """Have Spark remove the shuffle files of steps whose results are checkpointed.
 
     It does so when the driver's JVM collects its garbage, which a large heap can put off until
-    several copies of all texts lie on the executors' disks.
+    several copies of all texts lie on the executors' disks.  Some files are let go only by a later
+    collection, after the cleaner has worked off the ones before.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for pause in (0.5, 0.5, 0):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(pause)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,6 +247,44 @@ def test_rare_spellings_keep_their_contexts(spark, monkeypatch):
     assert {r.key: r.p for r in language_model.fit_words(counts).collect()} == pytest.approx(whole)
 
 
+def test_words_of_many_texts_at_once():
+    import pyarrow as pa
+
+    from boletim.llm.words import space_words
+
+    texts = [" a  B\tc\n", "", " \n", None, "É\u00a0x\x1cy Z\x0b\x0c\rz", "a b a"]
+    words, tokens, sizes = language_model.split_words(pa.array(texts, pa.string()))
+    found = [words.split(b" ")[k] for k in tokens]
+    assert found == [w for t in texts for w in [*space_words(t), b""]]
+    assert sizes.tolist() == [len(space_words(t)) + 1 for t in texts]
+
+
+def test_scores_without_training_texts_or_any_texts(spark):
+    docs = frame(spark, ["old stones", ""]).withColumn("train", F.lit(False))
+    rows = {r.doc_id: r for r in score_texts(docs).collect()}
+    assert all(r.n_known == r.train_tokens == 0 and r.score < 0 for r in rows.values())
+    assert rows[0].n_tokens == 3 and rows[0].score < rows[1].score == rows[None].score
+    assert score_texts(docs.where("false")).count() == 0
+
+
+def test_files_of_finished_steps_are_removed(spark):
+    from boletim.llm.housekeeping import drop_old_shuffles
+
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for n in (files.apply(k).getName() for k in range(files.size())) if n.startswith("shuffle_") and n.endswith(".data")}
+
+    before = shuffled()
+    counts = spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count().checkpoint()
+    own = shuffled() - before
+    assert own
+    drop_old_shuffles(spark)
+    deadline = time.time() + 5
+    while own & shuffled() and time.time() < deadline:
+        time.sleep(0.1)
+    assert not own & shuffled() and counts.count() == 100
+
+
 def test_quality_of_held_out_texts(spark):
     good = [". ".join(sentences(ENGLISH, 5, k, 12)) + "." for k in range(30)]
     bad = [" ".join(f"{w}$$$ ###" for w in s.split()) for s in sentences(ENGLISH, 30, 3)]
