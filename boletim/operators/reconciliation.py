panel_store_reconciliation: shuffle the panel table once and only the columns compared

Symptom: comparing 5.4 million rows of table, extracts and topic wrote and read 349 MB of shuffle data each.
Evidence: the plan dealt out the table by place-day twice, and all 17 columns of each extract line to compare two of them.
Fix: the table is aggregated where the three stores meet, extract lines keep the key and two counts, and dates are grouped as dates; the rows returned are the same.
Effect: at 1 GB of input CPU 1089 -> 824 s, shuffle 2.90 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 973 -> 537 MB; at 6 GB of input CPU 4522 -> 3513 s, shuffle 17.39 -> 8.68 GB, spill 1.22 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 63 -> 50 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 1014 -> 831 s, shuffle 2.68 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 973 -> 537 MB.

@@ -18,17 +18,28 @@ def panel_store_reconciliation(panel: DataFrame, release_rows: DataFrame, topic_
     """Every place-day that a store lacks or for which two stores have other cumulative counts.
 
     ``release_rows`` are decoded extract lines, ``topic_rows`` the topic's newest row per place-day.
-    The three stores meet in one aggregation by place-day, without a join.
+    The three stores meet in one aggregation by place-day, without a join.  It also takes the
+    greatest counts of the table's repeated rows, so the table is shuffled once.  Dates are grouped
+    as dates, which take less room than their text.
     """
     counts = ["casosAcumulado", "obitosAcumulado"]
-    table = drop_header_rows(panel).groupBy(*KEY).agg(*[F.max(c).alias(c) for c in counts])
-    stores = zip(STORES, (table, newest_per_key(release_rows), topic_rows), strict=True)
-    rows = reduce(DataFrame.unionByName, [f.select(*KEY, F.lit(s).alias("store"), F.struct(*counts).alias("v")) for s, f in stores])
-    held = {s: F.max(F.when(F.col("store") == s, F.col("v"))).alias(s) for s in STORES}
-    merged = rows.where(parse_report_date("data").isNotNull()).groupBy(*KEY).agg(*held.values())
+    newest = newest_per_key(release_rows.select(*KEY, *counts, "release", "file_name", "line_no"))
+    stores = enumerate((drop_header_rows(panel), newest, topic_rows))
+    rows = reduce(DataFrame.unionByName, [f.select(*KEY, *counts, F.lit(i).alias("store")) for i, f in stores])
+    rows = rows.where(parse_report_date("data").isNotNull()).withColumn("data", F.col("data").try_cast("date"))
+    in_table, in_extracts, in_topic = (F.col("store") == i for i in range(len(STORES)))
+    merged = rows.groupBy(*KEY).agg(
+        F.max(in_table).alias("_in_table"),
+        *[F.max(F.when(in_table, F.col(c))).alias(c) for c in counts],
+        F.max(F.when(in_extracts, F.struct(*counts))).alias("extratos"),
+        F.max(F.when(in_topic, F.struct(*counts))).alias("topico"),
+    )
+    merged = merged.withColumn("tabela", F.when(F.col("_in_table"), F.struct(*counts)))
     agree = F.col("tabela").eqNullSafe(F.col("extratos")) & F.col("tabela").eqNullSafe(F.col("topico"))
     return merged.where(~agree).select(
-        *KEY,
+        "coduf",
+        "codmun",
+        F.col("data").cast("string").alias("data"),
         *[F.col(s).isNotNull().alias(name) for s, name in STORES.items()],
         *[F.col(f"{s}.casosAcumulado").alias(f"casos_{s}") for s in STORES],
         *[F.col(f"{s}.obitosAcumulado").alias(f"obitos_{s}") for s in STORES],

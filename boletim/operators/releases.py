@@ -14,11 +14,13 @@ VERSION_COUNTS = ["casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovo
 def newest_per_key(rows: DataFrame) -> DataFrame:
     """The newest line per place-day: latest release, then file name, then line number.
 
-    An aggregate rather than a window, so versions combine map-side.
+    Keeps the panel columns that ``rows`` has.  An aggregate rather than a window, so versions
+    combine map-side.
     """
     order = F.struct("release", "file_name", "line_no")
-    best = rows.groupBy(*KEY).agg(F.max_by(F.struct(*PANEL_COLUMNS), order).alias("row"))
-    return best.select("row.*")
+    columns = [c for c in PANEL_COLUMNS if c in rows.columns]
+    best = rows.groupBy(*KEY).agg(F.max_by(F.struct(*[c for c in columns if c not in KEY]), order).alias("row"))
+    return best.select(*[c if c in KEY else f"row.{c}" for c in columns])
 
 
 def merge_winners(table: DataFrame, winners: DataFrame) -> DataFrame:

@@ -73,3 +73,11 @@ def test_allocation_deals_state_days_to_more_tasks_than_cores(spark):
 
 def test_int_fields_are_matched_without_extracting_groups(spark):
     assert "regexp_extract(" not in plan_text(stored_rows(lines_frame(spark)))
+
+
+def test_reconciliation_deals_out_each_store_by_place_day_once(spark, odd_dir):
+    """The extracts and the topic are dealt out for their newest rows; the table only where the stores meet."""
+    plan = plan_text(jobs.panel_store_reconciliation(spark, odd_dir))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(coduf" in line]
+    assert len(dealt) == 3
+    assert "semanaEpi" not in next(line for line in plan.splitlines() if "partial_max_by" in line)
